@@ -14,6 +14,7 @@ from .numbers import to_double, to_int
 from .text import (
     NIL,
     after_first,
+    entry_key_is,
     extract_keyed_value,
     first_word,
     normalize_text,
@@ -27,6 +28,7 @@ __all__ = [
     "after_first",
     "calendar_parts",
     "date_key",
+    "entry_key_is",
     "epoch_days_to_date",
     "extract_keyed_value",
     "first_word",

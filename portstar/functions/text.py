@@ -87,3 +87,13 @@ def extract_keyed_value(c: Column | str, default: str = NIL) -> Column:
     double = F.regexp_extract(col, _CITY_VALUE, 2)
     found = col.rlike(_CITY_VALUE)
     return F.when(col.isNotNull() & found, F.trim(F.concat(single, double))).otherwise(F.lit(default))
+
+
+def entry_key_is(name: str):
+    """Predicate for ``F.filter`` over map entries: key equals ``name`` ignoring case."""
+    lowered = name.lower()
+
+    def predicate(entry: Column) -> Column:
+        return F.lower(entry["key"]) == F.lit(lowered)
+
+    return predicate

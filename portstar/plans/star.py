@@ -176,3 +176,19 @@ def new_fact_rows(candidates: DataFrame, existing: DataFrame | None) -> DataFram
 def fact_arrival(clean: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """New fact rows for ``clean`` given the fact rows already loaded."""
     return new_fact_rows(fact_candidates(clean), existing)
+
+
+def write_clustered_pair(
+    spark, fact: DataFrame, tourist: DataFrame, root: str, suffix: str, buckets: int
+) -> None:
+    """Save the fact and traveller tables bucketed alike on ``Tourist_id``.
+
+    With equal bucket counts on the join key, joining the two tables reads
+    matching buckets side by side and shuffles neither; the fact is also
+    sorted by arrival date within each bucket, so date filters skip row
+    groups by their statistics.
+    """
+    from ..operators.tables import write_clustered
+
+    write_clustered(spark, fact, f"fact_arrival_{suffix}", f"{root}/fact_arrival_clustered", ["Tourist_id"], buckets, ["arrivedate_id"])
+    write_clustered(spark, tourist, f"dim_tourist_{suffix}", f"{root}/dim_tourist_clustered", ["Tourist_id"], buckets)

@@ -103,24 +103,26 @@ class Warehouse:
         writer.parquet(target)
         return self.read(name, schema=schema)
 
+    def location(self, name: str) -> str | None:
+        """Where ``name`` lives: its newest finished version, else its append folder."""
+        version = self.current_version(name)
+        if version is not None:
+            return version
+        appended = f"{self.path(name)}/{APPEND_FOLDER}"
+        return appended if path_exists(self.spark, appended) else None
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """Read the current version of ``name``; fails when none is finished."""
-        location = self.current_version(name)
+        """Read the current contents of ``name``; fails when it does not exist."""
+        location = self.location(name)
         if location is None:
-            appended = f"{self.path(name)}/{APPEND_FOLDER}"
-            if path_exists(self.spark, appended):
-                location = appended
-            else:
-                raise FileNotFoundError(f"no finished dataset {name!r} under {self.root}")
+            raise FileNotFoundError(f"no finished dataset {name!r} under {self.root}")
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(location)
 
     def exists(self, name: str) -> bool:
-        return self.current_version(name) is not None or path_exists(
-            self.spark, f"{self.path(name)}/{APPEND_FOLDER}"
-        )
+        return self.location(name) is not None
 
     def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
         """Overwrite only the partitions of ``name`` that occur in ``df``.
@@ -141,8 +143,9 @@ class Warehouse:
 
     # -- appendable tables --------------------------------------------------
     def append(self, name: str, df: DataFrame) -> None:
-        """Add ``df``'s rows as new files; existing files stay untouched."""
-        df.write.mode("append").parquet(f"{self.path(name)}/{APPEND_FOLDER}")
+        """Add ``df``'s rows as new files where ``name`` lives; existing files stay."""
+        location = self.location(name) or f"{self.path(name)}/{APPEND_FOLDER}"
+        df.write.mode("append").parquet(location)
 
     def create_empty(self, name: str, schema: StructType) -> bool:
         """Create an appendable table with no rows unless it already exists."""
@@ -151,6 +154,3 @@ class Warehouse:
         empty = self.spark.createDataFrame([], schema)
         empty.write.mode("append").parquet(f"{self.path(name)}/{APPEND_FOLDER}")
         return True
-
-    def read_appended(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path(name)}/{APPEND_FOLDER}")
