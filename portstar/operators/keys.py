@@ -30,21 +30,21 @@ def identity_key(
     """
     spark = df.sparkSession
     n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn("_bucket", F.pmod(F.xxhash64(*order_by), F.lit(n_buckets)))
+    keyed = df.withColumn("_key_bucket", F.pmod(F.xxhash64(*order_by), F.lit(n_buckets)))
     numbered = keyed.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_by))
+        "_key_rn", F.row_number().over(Window.partitionBy("_key_bucket").orderBy(*order_by))
     )
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = keyed.groupBy("_key_bucket").agg(F.count(F.lit(1)).alias("_key_size"))
     # At most n_buckets rows: a running sum over them is cheap in one task.
     offsets = sizes.select(
-        "_bucket",
-        (F.sum("_size").over(Window.orderBy("_bucket")) - F.col("_size")).alias("_offset"),
+        "_key_bucket",
+        (F.sum("_key_size").over(Window.orderBy("_key_bucket")) - F.col("_key_size")).alias("_key_offset"),
     )
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (
-        numbered.join(F.broadcast(offsets), "_bucket")
-        .withColumn(name, (start_col + F.col("_offset") + F.col("_rn") - 1).cast("bigint"))
-        .drop("_bucket", "_rn", "_offset")
+        numbered.join(F.broadcast(offsets), "_key_bucket")
+        .withColumn(name, (start_col + F.col("_key_offset") + F.col("_key_rn") - 1).cast("bigint"))
+        .drop("_key_bucket", "_key_rn", "_key_offset")
     )
 
 

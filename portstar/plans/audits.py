@@ -122,8 +122,8 @@ def _first_rows(raw: DataFrame, keep: Column | None = None) -> DataFrame:
     return rows.where(F.col("cicid").isNotNull()).groupBy("cicid").agg(F.min("_c0").alias("_first"))
 
 
-def validation_flags(raw: DataFrame, codes: CodeTables) -> DataFrame:
-    """The raw rows with one boolean column per validation rule."""
+def row_flags(raw: DataFrame, codes: CodeTables) -> DataFrame:
+    """The raw rows with one boolean column per rule that a row breaks on its own."""
     known = raw
     checks = []
     for col, table in CODED_COLUMNS:
@@ -137,14 +137,28 @@ def validation_flags(raw: DataFrame, codes: CodeTables) -> DataFrame:
     unknown = checks[0]
     for c in checks[1:]:
         unknown = unknown | c
-    first = _first_rows(raw)
-    flagged = known.join(first, "cicid", "left")
-    return flagged.select(
+    return known.select(
         *raw.columns,
         unknown.alias("unknown_code"),
         (F.col("arrdate").isNull() | (F.col("arrdate") == 0)).alias("missing_arrival"),
         F.coalesce(F.col("i94bir") < 0, F.lit(False)).alias("negative_age"),
         F.coalesce(F.col("depdate") < F.col("arrdate"), F.lit(False)).alias("departure_before_arrival"),
+    )
+
+
+def validation_flags(raw: DataFrame, codes: CodeTables) -> DataFrame:
+    """The raw rows with one boolean column per validation rule.
+
+    ``repeated_record`` marks every row of a record id but the one with the
+    smallest ``_c0``; the smallest is found by a partially aggregated
+    minimum joined back, so a very frequent record id is pre-reduced on
+    the map side.
+    """
+    flags = row_flags(raw, codes)
+    first = _first_rows(raw)
+    flagged = flags.join(first, "cicid", "left")
+    return flagged.select(
+        *flags.columns,
         F.coalesce(F.col("_c0") != F.col("_first"), F.lit(False)).alias("repeated_record"),
     )
 

@@ -18,6 +18,7 @@ from ..storage import Warehouse
 from ..operators import quality
 from ..operators.tables import STAGING_TABLES, STAR_TABLES, create_tables, load_replace, read_table, spec
 from . import analytics, audits, checks, cleaning, refresh, reports, sketches, star, temperature
+from ..streaming import arrivals as streams
 from .context import Delivery
 
 
@@ -490,3 +491,61 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass-or-fail report over the five star tables."""
     return checks.star_quality_report(_star_tables(spark, data_dir))
+
+
+# -- incremental (streaming) jobs ----------------------------------------------------
+
+FEED_FILE = "arrival_feed.parquet"
+LATER_FILE = "arrival_feed_later.parquet"
+
+
+def _stream_target(spark: SparkSession, name: str) -> streams.StreamTarget:
+    return streams.StreamTarget(scratch_path(spark, name))
+
+
+def stream_clean_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the arrival feed incrementally into a month-partitioned dataset."""
+    d = Delivery(spark, data_dir)
+    target = _stream_target(spark, "stream-clean")
+    streams.run_available(
+        streams.feed_stream(spark, data_dir, FEED_FILE), streams.clean_handler(target, d.codes), target.checkpoint
+    )
+    return streams.read_clean(spark, target)
+
+
+def stream_dedupe_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one raw record per record id as the feed streams in."""
+    target = _stream_target(spark, "stream-dedupe")
+    streams.run_available(streams.feed_stream(spark, data_dir, FEED_FILE), streams.dedupe_handler(target), target.checkpoint)
+    return streams.read_deduped(spark, target)
+
+
+def stream_port_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running clean-arrival counts per port city and day."""
+    d = Delivery(spark, data_dir)
+    target = _stream_target(spark, "stream-port-counts")
+    streams.run_available(
+        streams.feed_stream(spark, data_dir, FEED_FILE), streams.port_count_handler(target, d.codes), target.checkpoint
+    )
+    return streams.read_port_counts(spark, target)
+
+
+def stream_rejected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts of rows set aside by validation, per reason."""
+    d = Delivery(spark, data_dir)
+    target = _stream_target(spark, "stream-rejected")
+    streams.run_available(
+        streams.feed_stream(spark, data_dir, FEED_FILE), streams.rejected_count_handler(target, d.codes), target.checkpoint
+    )
+    return streams.read_rejected_counts(spark, target)
+
+
+def stream_upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge a streamed second delivery into the fact loaded from the first."""
+    d = Delivery(spark, data_dir)
+    target = _stream_target(spark, "stream-upsert")
+    streams.seed_fact(d.fact, target)
+    streams.run_available(
+        streams.feed_stream(spark, data_dir, LATER_FILE), streams.upsert_handler(target, d.codes), target.checkpoint
+    )
+    return streams.read_fact(spark, target)
