@@ -17,7 +17,7 @@ from ..sources import schemas
 from ..storage import Warehouse
 from ..operators import quality
 from ..operators.tables import STAGING_TABLES, STAR_TABLES, create_tables, load_replace, read_table, spec
-from . import analytics, audits, checks, cleaning, refresh, reports, sketches, star, temperature
+from . import analytics, audits, checks, cleaning, graph, models, refresh, reports, sketches, star, temperature
 from ..streaming import arrivals as streams
 from .context import Delivery
 
@@ -549,3 +549,36 @@ def stream_upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
         streams.feed_stream(spark, data_dir, LATER_FILE), streams.upsert_handler(target, d.codes), target.checkpoint
     )
     return streams.read_fact(spark, target)
+
+
+# -- graph, models and segments -------------------------------------------------------
+
+def port_state_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of port cities and destinations in the graph of traveller flows."""
+    return graph.port_state_flow_rank(_clean(spark, data_dir))
+
+
+def extended_stay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the extended-stay model on 2016 and earlier, keep it, score 2017 arrivals."""
+    clean = _clean(spark, data_dir)
+    model = models.fit_extended_stay_model(clean)
+    path = scratch_path(spark, "extended-stay-model")
+    model.write().overwrite().save(path)
+    kept = models.PipelineModel.load(path)
+    return models.score_extended_stay(kept, clean)
+
+
+def arrival_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's arrivals per port city from the recent monthly trend."""
+    return models.arrival_volume_forecast(_clean(spark, data_dir))
+
+
+def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of states with a similar seasonal temperature profile."""
+    profiles = temperature.monthly_profiles(Delivery(spark, data_dir).clean_temperature)
+    return models.climate_clusters(profiles)
+
+
+def traveller_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traveller groups by age, stay length, visa category and origin."""
+    return models.traveller_segments(_clean(spark, data_dir))

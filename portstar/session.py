@@ -61,6 +61,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     configured = spark.conf.get(CHECKPOINT_KEY, None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
