@@ -22,7 +22,7 @@ def run_sql(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _cell(v) -> str:
-    if v is None:
+    if v is None or v is pd.NaT:
         return "NULL"
     if isinstance(v, float):
         if v != v:
