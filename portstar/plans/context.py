@@ -52,6 +52,11 @@ class Delivery:
     def fact(self) -> DataFrame:
         return star.fact_arrival(self.clean_arrivals)
 
+    @cached_property
+    def fact_rows(self) -> DataFrame:
+        """Fact rows without the generated id, for reports that never show it."""
+        return star.fact_candidates(self.clean_arrivals)
+
     @cached_property
     def dim_tourist(self) -> DataFrame:
         return star.dim_tourist(self.clean_arrivals)

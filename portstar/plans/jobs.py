@@ -118,7 +118,7 @@ def dim_date_per_reading(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrivals_in_month(spark: SparkSession, data_dir: str, year: int = 2016, month: int = 4, limit: int = 10) -> DataFrame:
     """Travellers who arrived in the month and left strictly later."""
     d = Delivery(spark, data_dir)
-    return reports.arrivals_in_month(d.fact, d.dim_tourist, d.dim_date, year, month, limit)
+    return reports.arrivals_in_month(d.fact_rows, d.dim_tourist, d.dim_date, year, month, limit)
 
 
 def updated_arrivals_in_month(
@@ -126,7 +126,7 @@ def updated_arrivals_in_month(
 ) -> DataFrame:
     """As arrivals_in_month, only travellers with an extended-stay update flag."""
     d = Delivery(spark, data_dir)
-    return reports.updated_arrivals_in_month(d.fact, d.dim_tourist, d.dim_date, year, month, limit)
+    return reports.updated_arrivals_in_month(d.fact_rows, d.dim_tourist, d.dim_date, year, month, limit)
 
 
 # -- analytics over cleaned arrivals --------------------------------------------
@@ -239,25 +239,25 @@ def stratified_arrival_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each combination of the four status flags occurs in the fact."""
-    return analytics.flag_combinations(Delivery(spark, data_dir).fact)
+    return analytics.flag_combinations(Delivery(spark, data_dir).fact_rows)
 
 
 def arrival_day_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals per arrival date with that date's mean temperature."""
     d = Delivery(spark, data_dir)
-    return analytics.arrival_day_temperature(d.fact, d.dim_date)
+    return analytics.arrival_day_temperature(d.fact_rows, d.dim_date)
 
 
 def arrivals_per_capita_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals per destination state per thousand residents."""
     d = Delivery(spark, data_dir)
-    return analytics.arrivals_per_capita_by_state(d.fact, d.dim_state)
+    return analytics.arrivals_per_capita_by_state(d.fact_rows, d.dim_state)
 
 
 def port_airport_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per port city: whether an airport matched it, and its arrivals."""
     d = Delivery(spark, data_dir)
-    return analytics.port_airport_coverage(d.fact, d.dim_airport)
+    return analytics.port_airport_coverage(d.fact_rows, d.dim_airport)
 
 
 # -- temperature --------------------------------------------------------------------

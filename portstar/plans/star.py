@@ -25,9 +25,12 @@ FACT_KEY = ["Tourist_id", "arrivedate_id"]
 
 
 def dim_tourist(clean: DataFrame) -> DataFrame:
-    """One traveller row per distinct combination of the traveller columns.
+    """One traveller row per record id.
 
-    ``visapost`` is declared by the table but never loaded, so it is NULL.
+    Clean arrivals hold one row per ``cicid`` and ``Tourist_id`` is that id,
+    so every projected row is already distinct; no shuffle is spent on
+    proving it.  ``visapost`` is declared by the table but never loaded, so
+    it is NULL.
     """
     return clean.select(
         F.col("cicid").alias("Tourist_id"),
@@ -44,7 +47,7 @@ def dim_tourist(clean: DataFrame) -> DataFrame:
         "airline",
         F.col("insnum").alias("issuanceNum"),
         F.col("admnum").alias("admissionNum"),
-    ).distinct()
+    )
 
 
 def temperature_by_date(clean_temperature: DataFrame) -> DataFrame:
@@ -139,7 +142,11 @@ def dim_airport(clean: DataFrame, airports: DataFrame, match_on: str = "city") -
 
 
 def fact_candidates(clean: DataFrame) -> DataFrame:
-    """Distinct fact rows (without ``arrive_id``) from clean arrivals."""
+    """Fact rows (without ``arrive_id``) from clean arrivals.
+
+    The rows carry the record id, and clean arrivals hold one row per id,
+    so they are distinct as projected.
+    """
     return clean.select(
         F.col("cicid").alias("Tourist_id"),
         date_key("arrivedate").alias("arrivedate_id"),
@@ -151,7 +158,7 @@ def fact_candidates(clean: DataFrame) -> DataFrame:
         F.col("entdepu").alias("updateFlag"),
         F.col("matflag").alias("matchFlag"),
         F.col("dtaddto").alias("admittedDate"),
-    ).distinct()
+    )
 
 
 def new_fact_rows(candidates: DataFrame, existing: DataFrame | None) -> DataFrame:
