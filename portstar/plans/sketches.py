@@ -1,8 +1,11 @@
 """Approximate aggregates and sampling over the cleaned arrivals.
 
-Distinct counts use HyperLogLog++ and quantiles use Spark's
-Greenwald-Khanna summaries; both merge partial sketches across tasks, so a
-group of any size costs a fixed amount of memory per task.
+Distinct counts use DataSketches HLL sketches, which keep an exact list of
+hashes while a group is small and switch to registers as it grows, so small
+groups are counted exactly and large ones within about two percent.
+Quantiles use Spark's Greenwald-Khanna summaries.  Both merge partial
+sketches across tasks, so a group of any size costs a bounded amount of
+memory per task.
 """
 
 from __future__ import annotations
@@ -12,8 +15,8 @@ from pyspark.sql import functions as F
 
 from .analytics import PORT, stay_days
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# log2 of the number of HLL registers: relative standard error about 1.6%.
+DISTINCT_LG_K = 12
 # Rank accuracy of the quantile summaries (1 / accuracy of the rank).
 QUANTILE_ACCURACY = 10_000
 
@@ -23,7 +26,11 @@ def approx_distinct_admissions_by_port(clean: DataFrame) -> DataFrame:
     return (
         clean.where(F.col("arrivedate").isNotNull())
         .groupBy(F.col(PORT).alias("port_city"), F.year("arrivedate").alias("year"), F.month("arrivedate").alias("month"))
-        .agg(F.approx_count_distinct("admnum", DISTINCT_RSD).cast("double").alias("approx_admissions"))
+        .agg(
+            F.hll_sketch_estimate(
+                F.hll_sketch_agg(F.col("admnum").cast("string"), DISTINCT_LG_K)
+            ).cast("double").alias("approx_admissions")
+        )
     )
 
 

@@ -51,7 +51,7 @@ def spark():
         "local[4]",
         app_name="portstar-tests",
         shuffle_partitions=4,
-        extra={"spark.checkpoint.dir": checkpoints},
+        extra={"spark.checkpoint.dir": checkpoints, "spark.driver.memory": "6g"},
     )
     yield session
     session.stop()
