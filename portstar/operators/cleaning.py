@@ -58,6 +58,20 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | C
     return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
+def first_by_unique_order(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+    """Keep, for each key, the row with the smallest ``order_col``.
+
+    ``order_col`` must be unique and non-NULL (a row index).  The smallest
+    value per key is found by a hash aggregate with map-side partial
+    aggregation, which reads only the key and order columns; the whole rows
+    are then kept by a semi-join on the unique order value.  A key repeated
+    on a third of all rows costs one partial row per task, and the join key
+    is unique, so neither step can skew.  Wide rows are never sorted.
+    """
+    firsts = df.groupBy(*keys).agg(F.min(order_col).alias(order_col)).select(order_col)
+    return df.join(firsts, order_col, "left_semi")
+
+
 def strip_agg_names(df: DataFrame) -> DataFrame:
     """Rename ``sum(X)`` and ``avg(X)`` to ``X``; other names stay.
 
@@ -78,7 +92,7 @@ def decode_codes(
     out: str,
     on_missing: str = "error",
     default: str | None = None,
-    broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    broadcast_rows: int | None = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Replace a code column's values by labels from a ``(code, label)`` table.
 
@@ -90,12 +104,12 @@ def decode_codes(
     * ``"default"`` -- use ``default``.
 
     The table is joined with a broadcast when its size is proven small, so
-    decoding adds no shuffle.
+    decoding adds no shuffle.  ``broadcast_rows=None`` leaves the decision to
+    the caller (for a table already checked and marked).
     """
-    side = broadcast_if_small(
-        lookup.select(F.col("code").alias("_code"), F.col("label").alias("_label")),
-        broadcast_rows,
-    )
+    side = lookup.select(F.col("code").alias("_code"), F.col("label").alias("_label"))
+    if broadcast_rows is not None:
+        side = broadcast_if_small(side, broadcast_rows)
     joined = df.join(side, df[col] == side["_code"], "left")
     label = F.col("_label")
     if on_missing == "error":

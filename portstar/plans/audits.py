@@ -92,7 +92,7 @@ def code_coverage_report(raw: DataFrame, codes: CodeTables) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for col, table in CODED_COLUMNS:
         label = f"_label_{col}"
-        df = decode_codes(df, col, getattr(codes, table), label, on_missing="null")
+        df = decode_codes(df, col, getattr(codes, table), label, on_missing="null", broadcast_rows=codes.broadcast_rows)
         aggs += [
             F.count_if(F.col(col).isNull()).alias(f"_null_{col}"),
             F.count_if(F.col(col).isNotNull() & F.col(label).isNull()).alias(f"_unknown_{col}"),
@@ -128,7 +128,7 @@ def row_flags(raw: DataFrame, codes: CodeTables) -> DataFrame:
     checks = []
     for col, table in CODED_COLUMNS:
         lookup = getattr(codes, table).select(F.col("code").alias(f"_k_{col}"))
-        side = broadcast_if_small(lookup)
+        side = lookup if codes.checked else broadcast_if_small(lookup)
         known = known.join(side, known[col] == side[f"_k_{col}"], "left")
         if col == "i94mode":
             checks.append(F.col(col).isNotNull() & F.col(f"_k_{col}").isNull())
@@ -181,7 +181,10 @@ def passed_rows(flags: DataFrame) -> DataFrame:
 
 def cleaning_reconciliation(raw: DataFrame, codes: CodeTables) -> DataFrame:
     """Per file month: raw rows and how many each cleaning rule removed."""
-    mode = decode_codes(raw.withColumn("_mode", F.coalesce("i94mode", F.lit(0.0))), "_mode", codes.mode, "_mode_label")
+    mode = decode_codes(
+        raw.withColumn("_mode", F.coalesce("i94mode", F.lit(0.0))), "_mode", codes.mode, "_mode_label",
+        broadcast_rows=codes.broadcast_rows,
+    )
     air = F.col("_mode_label") == "Air"
     adult = F.coalesce(F.col("i94bir"), F.lit(0.0)) >= 0
     staged = mode.withColumn("_air", air).withColumn("_qualified", air & adult)

@@ -23,8 +23,8 @@ from ..functions import (
     to_double,
     to_int,
 )
-from ..operators.cleaning import decode_codes, dedupe_by_key, fill_constants, impute_mean
-from ..operators.relational import broadcast_if_small
+from ..operators.cleaning import decode_codes, dedupe_by_key, fill_constants, first_by_unique_order, impute_mean
+from ..operators.relational import BROADCAST_ROW_LIMIT
 from ..sources import schemas
 from ..sources.readers import Feeds
 
@@ -41,17 +41,42 @@ ARRIVAL_PARTITIONS = ["i94year", "i94month"]
 
 @dataclass
 class CodeTables:
-    """The four code lists that decode the arrival feed."""
+    """The four code lists that decode the arrival feed.
+
+    ``checked`` marks tables whose broadcast decision is already made (see
+    :meth:`checked_for_broadcast`), so decoding adds no size checks of its own.
+    """
 
     country: DataFrame
     port: DataFrame
     mode: DataFrame
     visa: DataFrame
+    checked: bool = False
 
     @classmethod
     def from_feeds(cls, feeds: Feeds) -> "CodeTables":
         return cls(feeds.country_codes(), feeds.port_codes(), feeds.mode_codes(), feeds.visa_codes())
 
+    @property
+    def broadcast_rows(self) -> int | None:
+        """What to pass to ``decode_codes``: None once the decision is made."""
+        return None if self.checked else BROADCAST_ROW_LIMIT
+
+    def checked_for_broadcast(self, max_rows: int = BROADCAST_ROW_LIMIT) -> "CodeTables":
+        """The same tables, each marked for broadcast when it holds at most
+        ``max_rows`` rows; the four sizes are counted in one small job that
+        reads at most ``max_rows + 1`` rows of each table."""
+        names = ["country", "port", "mode", "visa"]
+        counts = None
+        for name in names:
+            part = getattr(self, name).limit(max_rows + 1).select(F.lit(name).alias("table"))
+            counts = part if counts is None else counts.unionByName(part)
+        sizes = {r["table"]: r["n"] for r in counts.groupBy("table").agg(F.count(F.lit(1)).alias("n")).collect()}
+        tables = {
+            n: (F.broadcast(getattr(self, n)) if sizes.get(n, 0) <= max_rows else getattr(self, n)) for n in names
+        }
+        return CodeTables(**tables, checked=True)
+
 
 def qualify_arrivals(raw: DataFrame, codes: CodeTables) -> DataFrame:
     """Fill sentinels, decode the mode and keep air arrivals with age >= 0.
@@ -62,17 +87,17 @@ def qualify_arrivals(raw: DataFrame, codes: CodeTables) -> DataFrame:
     filled = fill_constants(
         raw, {**{c: 0.0 for c in ARRIVAL_ZERO_COLUMNS}, **{c: NIL for c in ARRIVAL_NIL_COLUMNS}}
     )
-    with_mode = decode_codes(filled, "i94mode", codes.mode, "i94modeOfEntry")
+    with_mode = decode_codes(filled, "i94mode", codes.mode, "i94modeOfEntry", broadcast_rows=codes.broadcast_rows)
     return with_mode.where((F.col("i94modeOfEntry") == "Air") & (F.col("i94bir") >= 0))
 
 
 def decode_and_type(qualified: DataFrame, codes: CodeTables, on_missing: str = "error") -> DataFrame:
     """Decode citizenship, residence, visa and port, split the port label,
     convert the day counts to dates and the numbers to integers."""
-    df = decode_codes(qualified, "i94cit", codes.country, "i94citizenship", on_missing)
-    df = decode_codes(df, "i94res", codes.country, "i94resident", on_missing)
-    df = decode_codes(df, "i94visa", codes.visa, "Visa", on_missing)
-    df = decode_codes(df, "i94port", codes.port, "_port_label", on_missing)
+    df = decode_codes(qualified, "i94cit", codes.country, "i94citizenship", on_missing, broadcast_rows=codes.broadcast_rows)
+    df = decode_codes(df, "i94res", codes.country, "i94resident", on_missing, broadcast_rows=codes.broadcast_rows)
+    df = decode_codes(df, "i94visa", codes.visa, "Visa", on_missing, broadcast_rows=codes.broadcast_rows)
+    df = decode_codes(df, "i94port", codes.port, "_port_label", on_missing, broadcast_rows=codes.broadcast_rows)
     city, state = split_city_state("_port_label")
     return df.select(
         "_c0",
@@ -110,7 +135,7 @@ def decode_and_type(qualified: DataFrame, codes: CodeTables, on_missing: str = "
 def clean_arrivals_with_c0(raw: DataFrame, codes: CodeTables, on_missing: str = "error") -> DataFrame:
     """Clean arrivals keeping the raw row index ``_c0`` (for incremental merges)."""
     typed = decode_and_type(qualify_arrivals(raw, codes), codes, on_missing)
-    return dedupe_by_key(typed, ["cicid"], ["_c0"])
+    return first_by_unique_order(typed, ["cicid"], "_c0")
 
 
 def clean_arrivals(raw: DataFrame, codes: CodeTables, on_missing: str = "error") -> DataFrame:
@@ -232,17 +257,3 @@ def port_city_state(ports: DataFrame) -> DataFrame:
     """Every port code with its label split into city and state."""
     city, state = split_city_state("label")
     return ports.select("code", "label", city.alias("city"), state.alias("state"))
-
-
-def codes_broadcastable(codes: CodeTables) -> CodeTables:
-    """Code tables with the broadcast decision made once for each."""
-    return CodeTables(
-        broadcast_if_small(codes.country),
-        broadcast_if_small(codes.port),
-        broadcast_if_small(codes.mode),
-        broadcast_if_small(codes.visa),
-    )
-
-
-def first_row_window(keys: list[str], order: list[str]) -> Window:
-    return Window.partitionBy(*keys).orderBy(*order)

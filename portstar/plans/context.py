@@ -26,7 +26,7 @@ class Delivery:
 
     @cached_property
     def codes(self) -> cleaning.CodeTables:
-        return cleaning.CodeTables.from_feeds(self.feeds)
+        return cleaning.CodeTables.from_feeds(self.feeds).checked_for_broadcast()
 
     @cached_property
     def clean_arrivals(self) -> DataFrame:
