@@ -1 +1,15 @@
-"""sources"""
+"""Feed schemas, readers, writers and staging loads."""
+
+from .readers import Feeds, read_csv_delimited, read_csv_typed, read_csv_untyped, read_typed
+from .writers import write_csv, write_parquet, write_partitioned
+
+__all__ = [
+    "Feeds",
+    "read_csv_delimited",
+    "read_csv_typed",
+    "read_csv_untyped",
+    "read_typed",
+    "write_csv",
+    "write_parquet",
+    "write_partitioned",
+]

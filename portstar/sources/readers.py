@@ -34,12 +34,15 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType, sep: str
     """Skip the header and bind ``schema`` by position.
 
     ``escape='"'`` makes doubled quotes inside quoted fields read as one
-    quote, which is how the feeds quote text.
+    quote, which is how the feeds quote text.  Spaces around values are
+    kept, because codes such as ``'CP '`` must not be trimmed.
     """
     return (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .schema(schema)
         .csv(path)
@@ -56,6 +59,8 @@ def read_csv_untyped(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("inferSchema", False)
         .csv(path)
     )
