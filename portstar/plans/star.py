@@ -167,9 +167,11 @@ def new_fact_rows(candidates: DataFrame, existing: DataFrame | None) -> DataFram
     Keys compare NULL-safely, because an arrival date can be NULL.  The ids
     of the new rows continue from one past the largest existing id (0 on an
     empty table); the starting value is a scalar subquery, computed once.
+    Whether the fact is empty is checked by reading at most one row.
     """
     order = [c for c in FACT_COLUMNS if c != "arrive_id"]
-    if existing is None:
+    if existing is None or existing.isEmpty():
+        # A first load needs neither the anti-join shuffle nor the max scan.
         fresh, start = candidates, F.lit(0)
     else:
         cond = (candidates["Tourist_id"].eqNullSafe(existing["Tourist_id"])) & (
