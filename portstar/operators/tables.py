@@ -215,3 +215,17 @@ def write_clustered(
         writer = writer.sortBy(*sort_by)
     writer.saveAsTable(table)
     return spark.table(table)
+
+
+def register_views(warehouse: Warehouse, specs: Sequence[TableSpec]) -> list[str]:
+    """Expose each table's current contents as a temporary view of its name.
+
+    Analysts can then query the star with ``spark.sql``; a view reads the
+    version that was current when it was registered.  Returns the names.
+    """
+    names = []
+    for s in specs:
+        if warehouse.exists(s.name):
+            read_table(warehouse, s).createOrReplaceTempView(s.name)
+            names.append(s.name)
+    return names

@@ -71,3 +71,20 @@ def test_new_dimension_members_only_grow(spark, sf001):
     for r in rows.values():
         assert r.rows_after == r.rows_before + r.rows_added
     assert rows["dim_tourist"].rows_added > 0
+
+
+def test_star_views_answer_the_month_query_in_sql(spark, sf001):
+    from portstar.operators.tables import STAR_TABLES, register_views
+
+    wh = Warehouse(spark, scratch_path(spark, "test-views"))
+    refresh.StarRefresh(spark, sf001, wh).run()
+    assert set(register_views(wh, STAR_TABLES)) == {s.name for s in STAR_TABLES}
+    sql = """
+        SELECT f.Tourist_id, f.arrivedate_id, f.departdate, f.arrivalFlag, f.departureFlag, f.updateFlag, f.matchFlag
+        FROM fact_arrival f
+        JOIN dim_tourist t ON f.Tourist_id = t.Tourist_id
+        JOIN dim_date d ON f.arrivedate_id = d.arrivedate_id
+        WHERE d.year = 2016 AND d.month = 4 AND CAST(f.arrivedate_id AS DATE) < f.departdate
+        ORDER BY f.Tourist_id LIMIT 10
+    """
+    assert [tuple(r) for r in spark.sql(sql).collect()] == [tuple(r) for r in jobs.arrivals_in_month(spark, sf001).collect()]
