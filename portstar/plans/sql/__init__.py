@@ -14,7 +14,7 @@ from importlib import resources
 def reference_sql(name: str) -> str:
     """The reference SQL of job ``name``, with shared subqueries filled in."""
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
-    for shared in ("clean_arrivals", "clean_arrivals_later", "quarantine_bad_arrivals", "fact_arrival", "clean_temperature", "clean_airports", "clean_demography"):
+    for shared in ("clean_arrivals", "clean_arrivals_later", "quarantine_bad_arrivals", "star_tables", "orphan_fact_keys", "date_order_check", "fact_arrival", "clean_temperature", "clean_airports", "clean_demography"):
         token = "{" + shared + "}"
         if token in text:
             text = text.replace(token, "(" + reference_sql(shared) + ")")
