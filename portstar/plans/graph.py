@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.relational import BROADCAST_ROW_LIMIT
 from ..session import checkpoint_root
 from .analytics import PORT
 
@@ -34,28 +35,36 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-9, max_
 
     Every node here has an outgoing edge, so no rank leaks.  Iterates until
     the largest change is below ``tol`` (checked every ``every`` steps).
+    The node count is measured once; when it is within the broadcast limit
+    the rank vector is broadcast to the edge partitions, so each step
+    shuffles only the partial sums, and otherwise the steps join by shuffle.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_W"))
     norm = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
     norm = norm.checkpoint()
-    nodes = norm.select(F.col("src").alias("node")).distinct()
+    nodes = norm.select(F.col("src").alias("node")).distinct().checkpoint()
     n = nodes.count()
+    small = n <= BROADCAST_ROW_LIMIT
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
     done = 0
     while done < max_iter:
         current = ranks
         for _ in range(every):
-            contrib = norm.join(current.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
+            contrib = norm.join(side(current.withColumnRenamed("node", "src")), "src").groupBy("dst").agg(
                 F.sum(F.col("rank") * F.col("p")).alias("_c")
             )
-            current = nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
+            current = nodes.join(side(contrib.withColumnRenamed("dst", "node")), "node", "left").select(
                 "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("_c", F.lit(0.0))).alias("rank")
             )
         current = current.checkpoint()
         done += every
-        change = current.join(ranks.withColumnRenamed("rank", "_old"), "node").agg(
+        change = current.join(side(ranks.withColumnRenamed("rank", "_old")), "node").agg(
             F.max(F.abs(F.col("rank") - F.col("_old")))
         ).first()[0]
         ranks = current

@@ -85,3 +85,24 @@ def test_approx_distinct_within_ten_percent(spark, sf01):
     for r in jobs.approx_distinct_admissions_by_port(spark, sf01).collect():
         true = exact[(r.port_city, r.year, r.month)]
         assert abs(r.approx_admissions - true) <= 0.1 * true
+
+
+def test_flow_rank_matches_linear_solve(spark, sf001):
+    clean = Delivery(spark, sf001).clean_arrivals.select("i94PortOfEntryCity", "i94AddressTo").toPandas()
+    pairs = clean.groupby(["i94PortOfEntryCity", "i94AddressTo"]).size()
+    nodes = [("port", p) for p in sorted(set(clean.i94PortOfEntryCity))] + [
+        ("state", s) for s in sorted(set(clean.i94AddressTo))
+    ]
+    index = {v: i for i, v in enumerate(nodes)}
+    n = len(nodes)
+    weights = np.zeros((n, n))
+    for (p, s), w in pairs.items():
+        weights[index[("port", p)], index[("state", s)]] = w
+        weights[index[("state", s)], index[("port", p)]] = w
+    transition = weights / weights.sum(axis=1, keepdims=True)
+    # r = 0.15/n + 0.85 * transition^T r, solved exactly
+    rank = np.linalg.solve(np.eye(n) - 0.85 * transition.T, np.full(n, 0.15 / n))
+    got = {(r.node_type, r.node): r.rank for r in jobs.port_state_flow_rank(spark, sf001).collect()}
+    assert len(got) == n
+    assert abs(sum(got.values()) - 1) < 1e-6
+    assert max(abs(got[v] - rank[i]) for v, i in index.items()) < 1e-8
