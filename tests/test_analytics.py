@@ -106,3 +106,41 @@ def test_flow_rank_matches_linear_solve(spark, sf001):
     assert len(got) == n
     assert abs(sum(got.values()) - 1) < 1e-6
     assert max(abs(got[v] - rank[i]) for v, i in index.items()) < 1e-8
+
+
+def test_volume_forecast_matches_least_squares(spark, sf01):
+    clean = Delivery(spark, sf01).clean_arrivals.select("i94PortOfEntryCity", "arrivedate").toPandas().dropna()
+    month = pd.to_datetime(clean.arrivedate).dt.year * 12 + pd.to_datetime(clean.arrivedate).dt.month - 1
+    last = int(month.max())
+    window = np.arange(max(int(month.min()), last - 11), last + 1)
+    got = {r.port_city: r for r in jobs.arrival_volume_forecast(spark, sf01).collect()}
+    counts = clean.assign(m=month).groupby(["i94PortOfEntryCity", "m"]).size()
+    assert set(got) == set(clean.i94PortOfEntryCity)
+    for port in list(got)[:40]:
+        y = np.array([counts.get((port, m), 0) for m in window], dtype=float)
+        slope, intercept = np.polyfit(window, y, 1)
+        want = max(intercept + slope * (last + 1), 0.0)
+        assert abs(got[port].forecast_arrivals - want) < 1e-6 * max(1.0, abs(want))
+        assert got[port].last_month_arrivals == y[-1]
+        assert (got[port].forecast_year, got[port].forecast_month) == ((last + 1) // 12, (last + 1) % 12 + 1)
+
+
+def test_segments_cover_every_arrival(spark, sf01):
+    seg = jobs.traveller_segments(spark, sf01).toPandas()
+    total = Delivery(spark, sf01).clean_arrivals.count()
+    assert seg.arrivals.sum() == total
+    assert abs(seg.share.sum() - 1) < 1e-9
+    assert not seg.duplicated(["age_band", "stay_band", "Visa", "origin"]).any()
+
+
+def test_sample_is_repeatable(spark, sf01):
+    a = sorted(r.cicid for r in jobs.stratified_arrival_sample(spark, sf01).collect())
+    b = sorted(r.cicid for r in jobs.stratified_arrival_sample(spark, sf01).collect())
+    assert a == b and len(a) > 0
+
+
+def test_climate_clusters_one_row_per_state(spark, odd):
+    got = jobs.climate_clusters(spark, odd).toPandas()
+    states = Delivery(spark, odd).clean_temperature.select("state").distinct().count()
+    assert len(got) == states and got.state.is_unique
+    assert got.warmest_month.between(1, 12).all()
