@@ -291,3 +291,43 @@ def redelivery_changes(first: DataFrame, later: DataFrame) -> DataFrame:
     return joined.groupBy(
         F.col("i94year").alias("file_year"), F.col("i94month").alias("file_month"), status.alias("status")
     ).agg(F.count(F.lit(1)).alias("records"))
+
+
+def unmatched_destination_codes(clean: DataFrame, demography: DataFrame) -> DataFrame:
+    """Destination codes of clean arrivals that match no state demography row.
+
+    These are the codes whose ``dim_state`` attributes stay NULL.  Per code:
+    its arrivals, their share of all arrivals, and whether the code is
+    well formed (two capital letters), which separates unknown states from
+    junk such as ``'Nil'`` or free text.
+    """
+    codes = demography.select(F.col("StateCode").alias("i94AddressTo")).distinct()
+    counts = clean.groupBy("i94AddressTo").agg(F.count(F.lit(1)).alias("arrivals"))
+    unmatched = counts.join(codes, "i94AddressTo", "left_anti")
+    total = clean.select(F.count(F.lit(1))).scalar()
+    return unmatched.select(
+        F.col("i94AddressTo").alias("AddressTo"),
+        "arrivals",
+        (F.col("arrivals") / total).alias("share"),
+        F.coalesce(F.col("i94AddressTo").rlike("^[A-Z]{2}$"), F.lit(False)).alias("well_formed"),
+    )
+
+
+def port_label_anomalies(ports: DataFrame) -> DataFrame:
+    """Port labels that the city/state split reads irregularly.
+
+    ``issues`` lists, comma-separated: ``no_comma`` (state becomes 'Nil'),
+    ``extra_comma`` (the state is taken from the middle part) and
+    ``irregular_state`` (the parsed state is not two capital letters).
+    """
+    from .cleaning import port_city_state
+
+    split = port_city_state(ports)
+    commas = F.size(F.split(F.col("label"), ",")) - 1
+    issues = F.concat_ws(
+        ",",
+        F.when(commas == 0, F.lit("no_comma")),
+        F.when(commas > 1, F.lit("extra_comma")),
+        F.when((commas > 0) & ~F.col("state").rlike("^[A-Z]{2}$"), F.lit("irregular_state")),
+    )
+    return split.select("code", "label", "city", "state", issues.alias("issues")).where(F.col("issues") != "")

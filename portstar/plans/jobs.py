@@ -582,3 +582,16 @@ def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def traveller_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traveller groups by age, stay length, visa category and origin."""
     return models.traveller_segments(_clean(spark, data_dir))
+
+
+# -- further audits ----------------------------------------------------------------------
+
+def unmatched_destination_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Destination codes without state demography, with their arrivals."""
+    d = Delivery(spark, data_dir)
+    return audits.unmatched_destination_codes(d.clean_arrivals, d.clean_demography)
+
+
+def port_label_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Port labels without a comma, with extra commas or with an irregular state."""
+    return audits.port_label_anomalies(Delivery(spark, data_dir).feeds.port_codes())
