@@ -88,3 +88,20 @@ def test_star_views_answer_the_month_query_in_sql(spark, sf001):
         ORDER BY f.Tourist_id LIMIT 10
     """
     assert [tuple(r) for r in spark.sql(sql).collect()] == [tuple(r) for r in jobs.arrivals_in_month(spark, sf001).collect()]
+
+
+def test_resume_after_a_partial_fact_append(spark, sf001):
+    wh = Warehouse(spark, scratch_path(spark, "test-partial"))
+    run = refresh.StarRefresh(spark, sf001, wh, run_id="stopped")
+    run.run(until="load_dimensions")
+    # a stop during the fact append: some new rows were committed, the step was not marked done
+    fact_spec = spec("fact_arrival")
+    wh.create_empty(fact_spec.name, fact_spec.schema)
+    staged = read_table(wh, spec("staging_immigration"))
+    partial = star.fact_arrival(staged.where(F.col("cicid") % 2 == 0))
+    wh.append(fact_spec.name, partial)
+    report = _report(refresh.StarRefresh(spark, sf001, wh, run_id="stopped").run())
+    fact = read_table(wh, fact_spec)
+    assert report["fact_arrival"][0] == staged.count() == fact.count()
+    assert fact.select("Tourist_id", "arrivedate_id").distinct().count() == fact.count()
+    assert fact.select("arrive_id").distinct().count() == fact.count()
