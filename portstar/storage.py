@@ -61,6 +61,18 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+def rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by the output partition columns before a partitioned write.
+
+    Without this every task writes one file per partition value it holds,
+    which on a large cluster means tasks times partitions small files.  The
+    rebalance hint lets adaptive execution gather each partition value's
+    rows and split a large value into advisory-sized pieces, so files stay
+    few and no single task receives a whole large partition.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def _new_version() -> str:
     # Zero-padded milliseconds sort in time order; the suffix keeps two
     # writers in the same millisecond apart.
@@ -97,6 +109,8 @@ class Warehouse:
     ) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return it read back."""
         target = f"{self.path(name)}/{_new_version()}"
+        if partition_by:
+            df = rebalanced(df, partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -135,7 +149,7 @@ class Warehouse:
             self.replace(name, df, partition_by=partition_by)
             return
         (
-            df.write.mode("overwrite")
+            rebalanced(df, partition_by).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(location)
