@@ -124,3 +124,18 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     plan = _plan(q)
     assert "PushedFilters: [IsNotNull(i94yr), EqualTo(i94yr,2016.0)]" in plan
     assert "ReadSchema: struct<cicid:double,i94yr:double>" in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["port_monthly_traffic", "top_ports_per_month", "airline_share_by_port", "rolling_7day_port_arrivals", "flag_combinations"],
+)
+def test_analytics_aggregate_before_shuffle_and_window(spark, sf001, job):
+    from portstar.plans import jobs
+
+    plan = _plan(getattr(jobs, job)(spark, sf001))
+    assert "partial_count" in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    if "Window [" in plan:
+        # the window sits above the final aggregation, so it only sees aggregated rows
+        assert plan.index("Window [") < plan.index("HashAggregate(keys=")
