@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portstar.llm import license_scan, personal_data, quality_rules, secret_scan
+from portstar.llm import (
+    decontaminate,
+    license_scan,
+    near_duplicates,
+    personal_data,
+    quality_rules,
+    secret_scan,
+    sentence_pieces,
+    token_counts,
+    web_archive,
+)
 from portstar.llm.text import count_kind, span_list
+from portstar.session import scratch_path
+
+CONTEXT_TOKENS = 1024
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,3 +61,52 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(span_list(F.col("known")), 256).alias("base_sha256"),
         span_list(F.col("spans")).alias("spans"),
     )
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page into web archives, read them back and describe each capture."""
+    path = scratch_path(spark, "archives")
+    web_archive.write_archives(_table(spark, data_dir, "pages"), path)
+    captures = web_archive.read_captures(spark, path)
+
+    def field(name: str) -> Column:
+        return F.regexp_extract("metadata.fields", rf"(?m)^{name}: ([0-9-]+)", 1).try_cast("bigint")
+
+    return captures.select(
+        field("pageId").alias("page_id"),
+        field("payloadBytes").alias("payload_bytes"),
+        F.col("response.digest").alias("payload_digest"),
+        F.col("response.type").alias("record_type"),
+        F.regexp_extract("response.refers_to", r"^<urn:capture:([0-9-]+):", 1).try_cast("bigint").alias("refers_to"),
+    )
+
+
+def count_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 1,024 tokens."""
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = token_counts.count_tokens(_table(spark, data_dir, "documents"), vocabulary)
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def encode_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = sentence_pieces.encode(_table(spark, data_dir, "documents"), model, decoded=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicate texts that every document belongs to."""
+    classes = near_duplicates.find_classes(_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "class_size")
+
+
+def find_benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that copy a benchmark item, with the item and the alignment score."""
+    copies = decontaminate.find_copies(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return copies.select("doc_id", "item_id", "score")
