@@ -119,37 +119,46 @@ def compile_rules(rules: tuple[Rule, ...], ratios: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*broken))
 
 
-def apply_rules(
-    documents: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", keep: tuple[str, ...] = ("doc_id",)
-) -> DataFrame:
-    """Measure every document and judge it.
-
-    Returns the ``keep`` columns followed by the counts, ``base_failed`` (too
-    short or mostly repeated passages), ``kept`` and the array ``broken_rules``.
-    One row per input row, repeated rows included.
-    """
-    carried = [F.col(name).alias(f"_kept_{i}") for i, name in enumerate(keep)]
-    split_up = documents.select(*carried, text_or_empty(F.col(text)).alias("_text")).withColumn(
+def _judged(documents: DataFrame, rules: tuple[Rule, ...], text: str, carried: list[str]) -> DataFrame:
+    """The ``carried`` columns, numbered so that no name clashes, with every measure and the verdict."""
+    numbered = [F.col(f"`{name}`").alias(f"_carried_{i}") for i, name in enumerate(carried)]
+    names = [f"_carried_{i}" for i in range(len(carried))]
+    split_up = documents.select(*numbered, text_or_empty(F.col(f"`{text}`")).alias("_text")).withColumn(
         "_words", words(F.col("_text"), WHITE_SPACE)
     )
-    names = [F.col(f"_kept_{i}") for i in range(len(keep))]
     measured = split_up.select(
         *names, *[c.alias(n) for n, c in _measures(F.col("_text"), F.col("_words")).items()]
     ).withColumn("n_dup_lines", F.col("line_counts.repeated"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT
     )
-    judged = measured.withColumns(
-        {"base_failed": base_failed, "broken_rules": compile_rules(rules, _ratios())}
-    )
-    return judged.select(
-        *[c.alias(n) for c, n in zip(names, keep, strict=True)],
+    judged = measured.withColumns({"base_failed": base_failed, "broken_rules": compile_rules(rules, _ratios())})
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
+
+
+def apply_rules(
+    documents: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", doc_id: str = "doc_id"
+) -> DataFrame:
+    """Measure every document and judge it.
+
+    Returns ``doc_id`` followed by the counts, ``base_failed`` (too short or
+    mostly repeated passages), ``kept`` and the array ``broken_rules``.  One row
+    per input row, repeated rows included.
+    """
+    return _judged(documents, rules, text, [doc_id]).select(
+        F.col("_carried_0").alias("doc_id"),
         "n_words",
         "word_chars",
         "n_symbols",
         "n_dup_lines",
         "n_repeat_words",
         "base_failed",
-        (~F.col("base_failed") & (F.size("broken_rules") == 0)).alias("kept"),
+        "kept",
         "broken_rules",
     )
+
+
+def drop_rejected(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
+    """``documents`` without those that the rules reject."""
+    kept = _judged(documents, rules, text, documents.columns).where("kept")
+    return kept.select(*[F.col(f"_carried_{i}").alias(name) for i, name in enumerate(documents.columns)])

@@ -12,6 +12,7 @@ from portstar.llm import (
     license_scan,
     near_duplicates,
     personal_data,
+    quality_model,
     quality_rules,
     secret_scan,
     sentence_pieces,
@@ -22,6 +23,9 @@ from portstar.llm.text import count_kind, span_list
 from portstar.session import scratch_path
 
 CONTEXT_TOKENS = 1024
+#: One id in five is kept from training, to measure the model on.
+HELD_OUT_PART = 5
+GOOD_SCORE = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -110,3 +114,20 @@ def find_benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that copy a benchmark item, with the item and the alignment score."""
     copies = decontaminate.find_copies(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
     return copies.select("doc_id", "item_id", "score")
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, from labels of four fifths of the ids."""
+    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+
+    def held_out(identifier: Column) -> Column:
+        return F.coalesce(F.crc32(identifier.cast("string").cast("binary")) % HELD_OUT_PART == 0, F.lit(False))
+
+    model = quality_model.train(documents, labels.where(~held_out(F.col("doc_id"))))
+    scored = quality_model.score_documents(documents, model)
+    return scored.select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        F.when(F.col("score") >= GOOD_SCORE, 1).otherwise(0).alias("predicted"),
+    )
