@@ -207,12 +207,14 @@ def find_classes(
     labelled = _stored(
         rows.join(labels, "key", "left").select("doc_id", "key", F.coalesce("label", "key").alias("label")), "labelled"
     )
+    # Stored, so that the join below can split the rows of a very large class.
     classes = labelled.groupBy("label").agg(
         F.min("doc_id").alias("class_id"),
         F.count("*").alias("class_size"),
         # The text of the document that stands for the class.
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("class_key"),
     )
+    classes = _stored(classes, "classes")
     return labelled.join(classes, "label").select("doc_id", "key", "class_id", "class_size", "class_key")
 
 
