@@ -177,14 +177,27 @@ def disclosing_terms(
     keyed = _keyed(documents, text, doc_id).select("_id", "_hash", "_text")
     near = _stored(_surroundings(keyed), "identifier-surroundings")
     key = F.struct("_id", "_hash")
+    documents_in_all = F.lit(documents.count())
+    information = F.log(documents_in_all / F.col("n_entity"))
+
+    def discloses(n_term: str) -> Column:
+        mutual = F.log(documents_in_all * F.col("n_both") / (F.col("n_entity") * F.col(n_term)))
+        return (information > 0) & (mutual >= disclosure * information)
+
+    by_term = near.select("*", F.explode("terms").alias("term"))
+    entities = near.groupBy("entity").agg(F.count_distinct(key).alias("n_entity"))
+    # A term is at least as frequent as it is near identifiers.  That bound
+    # already rules out the common words, before the corpus is searched for the rest.
+    near_any = by_term.select("_id", "_hash", "term").distinct().groupBy("term").agg(F.count("*").alias("n_near"))
     pairs = _stored(
-        near.select("*", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
+        by_term.groupBy("entity", "term")
         .agg(F.count_distinct("context").alias("contexts"), F.count_distinct(key).alias("n_both"))
-        .where(F.col("contexts") >= min_contexts),
+        .where(F.col("contexts") >= min_contexts)
+        .join(entities, "entity")
+        .join(near_any, "term")
+        .where(discloses("n_near")),
         "identifier-terms",
     )
-    entities = near.groupBy("entity").agg(F.count_distinct(key).alias("n_entity"))
     held = F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(TERM), F.lit(0)))
     term_counts = (
         keyed.select(F.explode(held).alias("term"))
@@ -192,15 +205,7 @@ def disclosing_terms(
         .groupBy("term")
         .agg(F.count("*").alias("n_term"))
     )
-    documents_in_all = F.lit(documents.count())
-    information = F.log(documents_in_all / F.col("n_entity"))
-    mutual = F.log(documents_in_all * F.col("n_both") / (F.col("n_entity") * F.col("n_term")))
-    revealing = (
-        pairs.join(term_counts, "term")
-        .join(entities, "entity")
-        .where((information > 0) & (mutual >= disclosure * information))
-        .select("entity", "term")
-    )
+    revealing = pairs.join(term_counts, "term").where(discloses("n_term")).select("entity", "term")
     return _stored(
         near.select("_id", "_hash", "entity")
         .distinct()
