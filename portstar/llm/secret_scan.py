@@ -34,8 +34,8 @@ HEXADECIMAL = r"[0-9a-f]{24,}+"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}+"
 #: Shorter strings still teach the models what ordinary text looks like.
 SAMPLE = r"[A-Za-z0-9+/_=-]{12,}+"
-#: Strings of the corpus that train the models at most, chosen by hash.
-MAX_SAMPLES = 50_000
+#: Documents whose strings train the models, about this many, chosen by hash.
+SAMPLED_DOCUMENTS = 5_000
 MIN_SECRET = 6
 
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
@@ -78,9 +78,13 @@ def _pairs(string: Column) -> Column:
     return F.when(F.length(string) > 1, pairs).otherwise(F.array().cast("array<int>"))
 
 
-def labelled_strings(documents: DataFrame, limit: int = MAX_SAMPLES, text: str = "text") -> DataFrame:
-    """``string`` and ``secret``: samples for :func:`train` from at most ``limit`` strings of the corpus."""
+def labelled_strings(
+    documents: DataFrame, sampled: int = SAMPLED_DOCUMENTS, text: str = "text", doc_id: str = "doc_id"
+) -> DataFrame:
+    """``string`` and ``secret``: samples for :func:`train` from about ``sampled`` documents of the corpus."""
     body = text_or_empty(F.col(text))
+    one_in = documents.count() // sampled + 1
+    chosen = F.pmod(F.xxhash64(F.col(doc_id), body), F.lit(one_in)) == 0
     secrets = F.transform(
         known_secrets(F.col("_text")),
         lambda s: F.when(s["kind"] == "assign", _value(s["value"])).otherwise(s["value"]),
@@ -93,12 +97,7 @@ def labelled_strings(documents: DataFrame, limit: int = MAX_SAMPLES, text: str =
         ),
     )
     strings = (
-        documents.where(body.rlike(SAMPLE))
-        .select(body.alias("_text"))
-        .select(F.xxhash64("_text").alias("_order"), F.inline(labelled))
-        .orderBy(F.xxhash64("_order", "string"), "string")
-        .limit(limit)
-        .select("string", "secret")
+        documents.where(chosen).select(body.alias("_text")).select(F.inline(labelled))
     )
     digest = F.base64(F.unhex(F.sha2("string", 512)))
     random = strings.select(F.substring(digest, F.lit(1), F.length("string")).alias("string"), F.lit(True).alias("secret"))
@@ -146,7 +145,7 @@ def find_secrets(
     from the documents themselves.  Strings that touch a known secret are not
     reported again.
     """
-    weights = F.lit(train(labelled_strings(documents, text=text) if samples is None else samples))
+    weights = F.lit(train(labelled_strings(documents, text=text, doc_id=doc_id) if samples is None else samples))
     body = text_or_empty(F.col(text))
 
     def random_strings(value: Column, known: Column) -> Column:
