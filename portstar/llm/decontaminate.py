@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portstar.llm.hashing import Words, chunks, hash_words
-from portstar.llm.text import text_or_empty
+from portstar.llm.text import numbered, numbered_name, renamed_back, text_or_empty
 
 SEED_WORDS = 3
 #: Share of the best possible score from which on a passage counts as copied.
@@ -232,5 +232,6 @@ def drop_contaminated(
     """``documents`` without those that copy a test item."""
     copies = find_copies(documents, benchmark, threshold, text, doc_id)
     rows = copies.select(F.xxhash64("doc_id", "key").alias("_row")).distinct()
-    keyed = documents.withColumn("_row", F.xxhash64(F.col(doc_id), F.xxhash64(text_or_empty(F.col(text)))))
-    return keyed.join(rows, "_row", "left_anti").select(*documents.columns)
+    own_text, own_id = (F.col(numbered_name(documents, name)) for name in (text, doc_id))
+    keyed = numbered(documents).withColumn("_row", F.xxhash64(own_id, F.xxhash64(text_or_empty(own_text))))
+    return renamed_back(keyed.join(rows, "_row", "left_anti"), documents)

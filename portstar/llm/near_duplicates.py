@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portstar.llm.hashing import Words, chunks, hash_words, mix
-from portstar.llm.text import text_or_empty
+from portstar.llm.text import numbered, numbered_name, renamed_back, text_or_empty
 from portstar.session import scratch_path
 
 SHINGLE = 5
@@ -228,5 +228,6 @@ def drop_near_duplicates(
         .select(F.xxhash64("doc_id", "key").alias("_row"))
         .distinct()
     )
-    keyed = documents.withColumn("_row", F.xxhash64(F.col(doc_id), F.xxhash64(text_or_empty(F.col(text)))))
-    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*documents.columns)
+    own_text, own_id = (F.col(numbered_name(documents, name)) for name in (text, doc_id))
+    keyed = numbered(documents).withColumn("_row", F.xxhash64(own_id, F.xxhash64(text_or_empty(own_text))))
+    return renamed_back(keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]), documents)

@@ -27,7 +27,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portstar.llm.text import find_spans, let, replace_matches, text_or_empty
+from portstar.llm.text import (
+    find_spans,
+    let,
+    numbered,
+    numbered_name,
+    renamed_back,
+    replace_matches,
+    text_or_empty,
+)
 from portstar.session import scratch_path
 
 DISCLOSURE = 0.9
@@ -135,7 +143,7 @@ def _keyed(documents: DataFrame, text: str, doc_id: str) -> DataFrame:
     Rows that repeat an id are told apart by their text; equal rows have equal findings.
     """
     body = text_or_empty(F.col(text))
-    return documents.withColumns({"_id": F.col(doc_id), "_hash": F.xxhash64(body), "_text": body})
+    return documents.select("*", F.col(doc_id).alias("_id"), F.xxhash64(body).alias("_hash"), body.alias("_text"))
 
 
 def _surroundings(keyed: DataFrame) -> DataFrame:
@@ -174,7 +182,7 @@ def disclosing_terms(
 
     Columns ``_id``, ``_hash`` (of the text) and ``_terms``.
     """
-    keyed = _keyed(documents, text, doc_id).select("_id", "_hash", "_text")
+    keyed = _keyed(documents.select(doc_id, text), text, doc_id).select("_id", "_hash", "_text")
     near = _stored(_surroundings(keyed), "identifier-surroundings")
     key = F.struct("_id", "_hash")
     documents_in_all = F.lit(documents.count())
@@ -245,7 +253,7 @@ def find_personal_data(
         find_spans(body, "term", TERM, lambda value: F.array_contains(F.col("_terms"), F.lower(value))),
     ).otherwise(F.array())
     return (
-        _with_terms(documents, disclosure, min_contexts, text, doc_id)
+        _with_terms(documents.select(doc_id, text), disclosure, min_contexts, text, doc_id)
         .select(F.col("_id").alias("doc_id"), "_text", "_terms", identifier_spans(body).alias("identifiers"))
         .select(
             "doc_id",
@@ -278,7 +286,9 @@ def sanitise(
 
     Same rows and columns; NULL texts stay NULL.
     """
-    joined = _with_terms(documents, disclosure, min_contexts, text, doc_id)
+    carried = numbered(documents)
+    own_text, own_id = numbered_name(documents, text), numbered_name(documents, doc_id)
+    joined = _with_terms(carried, disclosure, min_contexts, own_text, own_id)
     cleaned = F.when(
         F.col("_terms").isNotNull(),
         replace_matches(
@@ -287,9 +297,4 @@ def sanitise(
     ).otherwise(F.col("_text"))
     for identifier in (*IDENTIFIERS, *GROUPED):
         cleaned = let(cleaned, _replacement(identifier))
-    return joined.select(
-        *[
-            F.when(F.col(text).isNotNull(), cleaned).alias(text) if name == text else F.col(f"`{name}`")
-            for name in documents.columns
-        ]
-    )
+    return renamed_back(joined.withColumn(own_text, F.when(F.col(own_text).isNotNull(), cleaned)), documents)

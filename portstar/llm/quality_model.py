@@ -7,8 +7,8 @@ bins of that measure alone, fitted to what the sum so far gets wrong; the pairs
 that explain most of the rest are then boosted in the same way.  Every table can
 be read and plotted, since nothing else enters the score.
 
-Measures are computed by Spark for all documents.  Training takes a bounded
-sample of labelled rows, chosen by hash, to the driver: a few numbers for each
+Measures are computed by Spark for all documents.  Training takes a sample
+of labelled rows of about a given size, chosen by hash, to the driver: a few numbers for each
 row, never its text.  NULL texts count as empty and get a score like any other.
 """
 
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from portstar.llm.quality_rules import STOP_WORDS, WHITE_SPACE
 from portstar.llm.text import let, text_or_empty, words
 
-#: Labelled rows that train the model at most.
-MAX_ROWS = 20_000
+#: Labelled rows that train the model, about this many.
+SAMPLED_ROWS = 20_000
 BINS = 32
 PAIR_BINS = 8
 PAIRS = 5
@@ -164,16 +164,21 @@ class AdditiveModel:
 
 
 def train(
-    documents: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id", label: str = "quality", max_rows: int = MAX_ROWS
+    documents: DataFrame,
+    labels: DataFrame,
+    text: str = "text",
+    doc_id: str = "doc_id",
+    label: str = "quality",
+    sampled: int = SAMPLED_ROWS,
 ) -> AdditiveModel:
-    """Fit the model to at most ``max_rows`` rows of ``labels``; rows without a label are left out."""
-    sample = F.broadcast(
-        labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull())
-        .select(F.col(doc_id).alias("_id"), F.col(label).cast("double").alias("_label"))
-        .orderBy(F.xxhash64("_id"), "_id")
-        .limit(max_rows)
+    """Fit the model to about ``sampled`` rows of ``labels``; rows without a label are left out."""
+    labelled = labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull())
+    one_in = labelled.count() // sampled + 1
+    sample = labelled.where(F.pmod(F.xxhash64(doc_id), F.lit(one_in)) == 0).select(
+        F.col(doc_id).alias("_id"), F.col(label).cast("double").alias("_label")
     )
-    joined = documents.join(sample, F.col(doc_id) == F.col("_id")).select(F.col(text).alias("_body"), "_label")
+    texts = documents.select(F.col(doc_id).alias("_id"), F.col(text).alias("_body"))
+    joined = texts.join(F.broadcast(sample), "_id")
     rows = with_measures(joined, "_body", "_label").orderBy("_label", "measures").toPandas()
     width = len(measures(F.lit(""), F.array(F.lit(""))))
     values = np.array(rows["measures"].tolist(), float).reshape(-1, width)
@@ -190,5 +195,6 @@ def score_documents(
         for part in parts:
             yield pd.Series(model.score(np.array(part.tolist(), float).reshape(len(part), -1)))
 
-    measured = with_measures(documents.withColumnRenamed(doc_id, "_id"), text, "_id")
+    texts = documents.select(F.col(doc_id).alias("_id"), F.col(text).alias("_body"))
+    measured = with_measures(texts, "_body", "_id")
     return measured.select(F.col("_id").alias("doc_id"), score("measures").alias("score"))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portstar.llm.text import let, text_or_empty, words
+from portstar.llm.text import let, numbered, numbered_name, renamed_back, text_or_empty, words
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
@@ -119,15 +119,14 @@ def compile_rules(rules: tuple[Rule, ...], ratios: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*broken))
 
 
-def _judged(documents: DataFrame, rules: tuple[Rule, ...], text: str, carried: list[str]) -> DataFrame:
-    """The ``carried`` columns, numbered so that no name clashes, with every measure and the verdict."""
-    numbered = [F.col(f"`{name}`").alias(f"_carried_{i}") for i, name in enumerate(carried)]
-    names = [f"_carried_{i}" for i in range(len(carried))]
-    split_up = documents.select(*numbered, text_or_empty(F.col(f"`{text}`")).alias("_text")).withColumn(
+def _judged(documents: DataFrame, rules: tuple[Rule, ...], text: str) -> DataFrame:
+    """All columns, named by position, with every measure and the verdict."""
+    carried = numbered(documents)
+    split_up = carried.withColumn("_text", text_or_empty(F.col(numbered_name(documents, text)))).withColumn(
         "_words", words(F.col("_text"), WHITE_SPACE)
     )
     measured = split_up.select(
-        *names, *[c.alias(n) for n, c in _measures(F.col("_text"), F.col("_words")).items()]
+        *carried.columns, *[c.alias(n) for n, c in _measures(F.col("_text"), F.col("_words")).items()]
     ).withColumn("n_dup_lines", F.col("line_counts.repeated"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT
@@ -145,8 +144,8 @@ def apply_rules(
     mostly repeated passages), ``kept`` and the array ``broken_rules``.  One row
     per input row, repeated rows included.
     """
-    return _judged(documents, rules, text, [doc_id]).select(
-        F.col("_carried_0").alias("doc_id"),
+    return _judged(documents, rules, text).select(
+        F.col(numbered_name(documents, doc_id)).alias("doc_id"),
         "n_words",
         "word_chars",
         "n_symbols",
@@ -160,5 +159,4 @@ def apply_rules(
 
 def drop_rejected(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
     """``documents`` without those that the rules reject."""
-    kept = _judged(documents, rules, text, documents.columns).where("kept")
-    return kept.select(*[F.col(f"_carried_{i}").alias(name) for i, name in enumerate(documents.columns)])
+    return renamed_back(_judged(documents, rules, text).where("kept"), documents)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Running totals are built by appending; blocks of this length keep that linear.
@@ -114,3 +114,18 @@ def span_list(spans: Column) -> Column:
 def count_kind(spans: Column, kind: str) -> Column:
     """Number of spans of one kind."""
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
+
+
+def numbered(documents: DataFrame) -> DataFrame:
+    """``documents`` with its columns named by position, so that added columns cannot clash with them."""
+    return documents.toDF(*[f"_carried_{i}" for i in range(len(documents.columns))])
+
+
+def numbered_name(documents: DataFrame, name: str) -> str:
+    """What :func:`numbered` calls the column ``name``."""
+    return f"_carried_{documents.columns.index(name)}"
+
+
+def renamed_back(carried: DataFrame, documents: DataFrame) -> DataFrame:
+    """The columns of ``documents`` again, under their own names."""
+    return carried.select(*[F.col(f"_carried_{i}").alias(name) for i, name in enumerate(documents.columns)])
