@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portstar.llm.text import let, numbered, numbered_name, renamed_back, text_or_empty, words
+from portstar.llm.text import let, text_or_empty, words
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
@@ -103,13 +103,14 @@ def _measures(text: Column, tokens: Column) -> dict[str, Column]:
     }
 
 
-def _ratios() -> dict[str, Column]:
-    per_word = F.greatest(F.col("n_words"), F.lit(1))
+def _ratios(measured: Column) -> dict[str, Column]:
+    per_word = F.greatest(measured["n_words"], F.lit(1))
+    lines = measured["line_counts"]
     return {
-        "mean_word_length": F.col("word_chars") / per_word,
-        "symbol_ratio": F.col("n_symbols") / per_word,
-        "stop_word_ratio": F.col("n_stop_words") / per_word,
-        "duplicate_line_ratio": F.col("n_dup_lines") / F.greatest(F.col("line_counts.lines"), F.lit(1)),
+        "mean_word_length": measured["word_chars"] / per_word,
+        "symbol_ratio": measured["n_symbols"] / per_word,
+        "stop_word_ratio": measured["n_stop_words"] / per_word,
+        "duplicate_line_ratio": lines["repeated"] / F.greatest(lines["lines"], F.lit(1)),
     }
 
 
@@ -119,20 +120,22 @@ def compile_rules(rules: tuple[Rule, ...], ratios: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*broken))
 
 
-def _judged(documents: DataFrame, rules: tuple[Rule, ...], text: str) -> DataFrame:
-    """All columns, named by position, with every measure and the verdict."""
-    carried = numbered(documents)
-    split_up = carried.withColumn("_text", text_or_empty(F.col(numbered_name(documents, text)))).withColumn(
-        "_words", words(F.col("_text"), WHITE_SPACE)
+def _measured(text: Column) -> Column:
+    """Struct of all measures of a text, which is split into words once."""
+    return let(
+        text_or_empty(text),
+        lambda body: let(
+            words(body, WHITE_SPACE),
+            lambda tokens: F.struct(*[c.alias(n) for n, c in _measures(body, tokens).items()]),
+        ),
     )
-    measured = split_up.select(
-        *carried.columns, *[c.alias(n) for n, c in _measures(F.col("_text"), F.col("_words")).items()]
-    ).withColumn("n_dup_lines", F.col("line_counts.repeated"))
-    base_failed = (F.col("n_words") < MIN_WORDS) | (
-        F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT
+
+
+def _base_failed(measured: Column) -> Column:
+    """Too short, or mostly repeated passages."""
+    return (measured["n_words"] < MIN_WORDS) | (
+        measured["n_repeat_words"] * 100 > measured["n_words"] * MAX_REPEATED_PERCENT
     )
-    judged = measured.withColumns({"base_failed": base_failed, "broken_rules": compile_rules(rules, _ratios())})
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
 
 
 def apply_rules(
@@ -144,19 +147,27 @@ def apply_rules(
     mostly repeated passages), ``kept`` and the array ``broken_rules``.  One row
     per input row, repeated rows included.
     """
-    return _judged(documents, rules, text).select(
-        F.col(numbered_name(documents, doc_id)).alias("doc_id"),
-        "n_words",
-        "word_chars",
-        "n_symbols",
-        "n_dup_lines",
-        "n_repeat_words",
+    measured = F.col("measured")
+    judged = documents.select(F.col(doc_id).alias("doc_id"), _measured(F.col(text)).alias("measured")).withColumns(
+        {"base_failed": _base_failed(measured), "broken_rules": compile_rules(rules, _ratios(measured))}
+    )
+    return judged.select(
+        "doc_id",
+        "measured.n_words",
+        "measured.word_chars",
+        "measured.n_symbols",
+        measured["line_counts"]["repeated"].alias("n_dup_lines"),
+        "measured.n_repeat_words",
         "base_failed",
-        "kept",
+        (~F.col("base_failed") & (F.size("broken_rules") == 0)).alias("kept"),
         "broken_rules",
     )
 
 
 def drop_rejected(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
     """``documents`` without those that the rules reject."""
-    return renamed_back(_judged(documents, rules, text).where("kept"), documents)
+    # The verdict is one expression: a filter over derived columns would measure each text many times.
+    kept = let(
+        _measured(F.col(text)), lambda m: ~_base_failed(m) & (F.size(compile_rules(rules, _ratios(m))) == 0)
+    )
+    return documents.where(kept)
