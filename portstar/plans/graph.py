@@ -34,7 +34,8 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-9, max_
     """PageRank with uniform teleport over the nodes of ``edges``: ``(node, rank)``.
 
     Every node here has an outgoing edge, so no rank leaks.  Iterates until
-    the largest change is below ``tol`` (checked every ``every`` steps).
+    the largest change is below ``tol`` (checked every ``every`` steps) and
+    fails if ``max_iter`` steps do not reach that.
     The node count is measured once; when it is within the broadcast limit
     the rank vector is broadcast to the edge partitions, so each step
     shuffles only the partial sums, and otherwise the steps join by shuffle.
@@ -68,9 +69,9 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-9, max_
             F.max(F.abs(F.col("rank") - F.col("_old")))
         ).first()[0]
         ranks = current
-        if change is not None and change < tol:
-            break
-    return ranks
+        if change is None or change < tol:
+            return ranks
+    raise RuntimeError(f"ranks still change by {change} after {done} steps")
 
 
 def port_state_flow_rank(clean: DataFrame) -> DataFrame:

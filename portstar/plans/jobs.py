@@ -508,7 +508,7 @@ def stream_clean_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Delivery(spark, data_dir)
     target = _stream_target(spark, "stream-clean")
     streams.run_available(
-        streams.feed_stream(spark, data_dir, FEED_FILE), streams.clean_handler(target, d.codes), target.checkpoint
+        streams.feed_stream(spark, f"{data_dir}/{FEED_FILE}"), streams.clean_handler(target, d.codes), target.checkpoint
     )
     return streams.read_clean(spark, target)
 
@@ -516,7 +516,7 @@ def stream_clean_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one raw record per record id as the feed streams in."""
     target = _stream_target(spark, "stream-dedupe")
-    streams.run_available(streams.feed_stream(spark, data_dir, FEED_FILE), streams.dedupe_handler(target), target.checkpoint)
+    streams.run_available(streams.feed_stream(spark, f"{data_dir}/{FEED_FILE}"), streams.dedupe_handler(target), target.checkpoint)
     return streams.read_deduped(spark, target)
 
 
@@ -525,7 +525,7 @@ def stream_port_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Delivery(spark, data_dir)
     target = _stream_target(spark, "stream-port-counts")
     streams.run_available(
-        streams.feed_stream(spark, data_dir, FEED_FILE), streams.port_count_handler(target, d.codes), target.checkpoint
+        streams.feed_stream(spark, f"{data_dir}/{FEED_FILE}"), streams.port_count_handler(target, d.codes), target.checkpoint
     )
     return streams.read_port_counts(spark, target)
 
@@ -535,7 +535,7 @@ def stream_rejected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Delivery(spark, data_dir)
     target = _stream_target(spark, "stream-rejected")
     streams.run_available(
-        streams.feed_stream(spark, data_dir, FEED_FILE), streams.rejected_count_handler(target, d.codes), target.checkpoint
+        streams.feed_stream(spark, f"{data_dir}/{FEED_FILE}"), streams.rejected_count_handler(target, d.codes), target.checkpoint
     )
     return streams.read_rejected_counts(spark, target)
 
@@ -546,7 +546,7 @@ def stream_upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     target = _stream_target(spark, "stream-upsert")
     streams.seed_fact(d.fact, target)
     streams.run_available(
-        streams.feed_stream(spark, data_dir, LATER_FILE), streams.upsert_handler(target, d.codes), target.checkpoint
+        streams.feed_stream(spark, f"{data_dir}/{LATER_FILE}"), streams.upsert_handler(target, d.codes), target.checkpoint
     )
     return streams.read_fact(spark, target)
 
@@ -569,7 +569,7 @@ def extended_stay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next month's arrivals per port city from the recent monthly trend."""
+    """Next month's arrivals per port city from the trend and season of its history."""
     return models.arrival_volume_forecast(_clean(spark, data_dir))
 
 

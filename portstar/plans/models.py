@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -73,12 +74,13 @@ def _month_index(c: str = "arrivedate"):
     return F.year(c) * 12 + F.month(c) - 1
 
 
-def arrival_volume_forecast(clean: DataFrame, window_months: int = 12) -> DataFrame:
-    """Next month's arrivals per port city from a trend over recent months.
+def arrival_volume_forecast(clean: DataFrame) -> DataFrame:
+    """Next month's arrivals per port city from the trend and season of its whole history.
 
-    Each port's last ``window_months`` months are fitted by least squares,
-    months without arrivals counting as zero; the forecast is the trend one
-    month past the history, never below zero.  Zero months add nothing to
+    Each port's months are fitted by least squares, months without arrivals
+    counting as zero.  The forecast starts from the port's mean in earlier
+    years' months of the same name and follows the trend from there; a history
+    without such a month gives the trend alone.  It is never below zero.  Zero months add nothing to
     the sums of y and x*y, and the sums over x are the same for every port,
     so the fit needs only the months that have arrivals.
     """
@@ -87,52 +89,59 @@ def arrival_volume_forecast(clean: DataFrame, window_months: int = 12) -> DataFr
     if bounds["hi"] is None:
         return clean.sparkSession.createDataFrame(
             [], "port_city string, forecast_year int, forecast_month int, history_months int, "
-            "last_month_arrivals bigint, recent_mean double, forecast_arrivals double"
+            "last_month_arrivals bigint, monthly_mean double, forecast_arrivals double"
         )
     last = int(bounds["hi"])
-    first = max(int(bounds["lo"]), last - window_months + 1)
-    xs = list(range(first, last + 1))
+    nxt = last + 1
+    xs = list(range(int(bounds["lo"]), last + 1))
+    season = [x for x in xs if (nxt - x) % 12 == 0]
     w, sx, sxx = len(xs), float(sum(xs)), float(sum(x * x for x in xs))
     ports = dated.select(F.col(PORT).alias("port_city")).distinct()
     monthly = (
-        dated.where(F.col("_m") >= first)
-        .groupBy(F.col(PORT).alias("port_city"), "_m")
+        dated.groupBy(F.col(PORT).alias("port_city"), "_m")
         .agg(F.count(F.lit(1)).cast("double").alias("y"))
     )
     sums = monthly.groupBy("port_city").agg(
         F.sum("y").alias("sy"),
         F.sum(F.col("y") * F.col("_m")).alias("sxy"),
         F.sum(F.when(F.col("_m") == last, F.col("y"))).alias("last_y"),
+        F.sum(F.when((F.lit(nxt) - F.col("_m")) % 12 == 0, F.col("y"))).alias("season_y"),
     )
-    fit = ports.join(sums, "port_city", "left").fillna(0.0, ["sy", "sxy", "last_y"])
+    fit = ports.join(sums, "port_city", "left").fillna(0.0, ["sy", "sxy", "last_y", "season_y"])
     denom = w * sxx - sx * sx
     slope = (F.lit(w) * F.col("sxy") - F.lit(sx) * F.col("sy")) / denom if denom else F.lit(0.0)
     intercept = (F.col("sy") - slope * sx) / w
-    nxt = last + 1
+    forecast = intercept + slope * nxt
+    if season:
+        forecast = F.col("season_y") / len(season) + slope * (nxt - sum(season) / len(season))
     return fit.select(
         "port_city",
         F.lit(nxt // 12).cast("int").alias("forecast_year"),
         F.lit(nxt % 12 + 1).cast("int").alias("forecast_month"),
         F.lit(w).cast("int").alias("history_months"),
         F.col("last_y").cast("bigint").alias("last_month_arrivals"),
-        (F.col("sy") / w).alias("recent_mean"),
-        F.greatest(intercept + slope * nxt, F.lit(0.0)).alias("forecast_arrivals"),
+        (F.col("sy") / w).alias("monthly_mean"),
+        F.greatest(forecast, F.lit(0.0)).alias("forecast_arrivals"),
     )
 
 
-def climate_clusters(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+def climate_clusters(profiles: DataFrame, most: int = 8, seed: int = 7) -> DataFrame:
     """Cluster states by the shape of their monthly temperature profile.
 
     ``profiles`` holds one 12-value profile per state, centred on the
     state's mean, so states group by seasonal shape rather than by warmth.
+    Of 2 to ``most`` clusters the number with the best silhouette is taken;
+    fewer than three different profiles form one cluster.
     """
     data = profiles.withColumn("features", array_to_vector("profile"))
-    n = data.count()
-    if n < 2:
-        out = data.withColumn("cluster", F.lit(0))
-    else:
-        model = KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
-        out = model.transform(data)
+    different = data.select("profile").distinct().count()
+    best, out = -2.0, data.withColumn("cluster", F.lit(0))
+    for k in range(2, min(most, different - 1) + 1):
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
+        clustered = model.transform(data)
+        silhouette = ClusteringEvaluator(predictionCol="cluster").evaluate(clustered)
+        if silhouette > best:
+            best, out = silhouette, clustered
     amplitude = F.array_max("profile") - F.array_min("profile")
     return out.select(
         "state", F.col("cluster").cast("int"), "mean_temperature", amplitude.alias("seasonal_range"),

@@ -194,8 +194,14 @@ def reload_arrival_month(
     """Re-clean one file month and replace only that partition of the dataset."""
     rows = raw.where((F.col("i94yr") == float(year)) & (F.col("i94mon") == float(month)))
     cleaned = cleaning.clean_arrivals(rows, codes)
-    warehouse.replace_partitions("clean_arrivals", cleaned, cleaning.ARRIVAL_PARTITIONS)
+    in_month = (F.col("i94year") == year) & (F.col("i94month") == month)
+    if cleaned.isEmpty() and warehouse.exists("clean_arrivals"):
+        # No rows overwrite nothing: write a version without the month.
+        others = warehouse.read("clean_arrivals", schema=schemas.CLEAN_ARRIVALS).where(~in_month)
+        warehouse.replace("clean_arrivals", others, cleaning.ARRIVAL_PARTITIONS, schemas.CLEAN_ARRIVALS)
+    else:
+        warehouse.replace_partitions("clean_arrivals", cleaned, cleaning.ARRIVAL_PARTITIONS)
     current = warehouse.read("clean_arrivals", schema=schemas.CLEAN_ARRIVALS)
-    return current.where((F.col("i94year") == year) & (F.col("i94month") == month)).select(
+    return current.where(in_month).select(
         *schemas.CLEAN_ARRIVALS.fieldNames()
     )

@@ -61,12 +61,26 @@ def heavy_hitter_ports(clean: DataFrame, support: float = 0.01) -> DataFrame:
     )
 
 
-def stratified_arrival_sample(clean: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """A Bernoulli sample of ``fraction`` of the arrivals of every port city.
+def stratified_arrival_sample(clean: DataFrame, fraction: float = 0.01, seed: int = 17, tries: int = 8) -> DataFrame:
+    """A random sample of ``fraction`` of the arrivals of every port city.
 
-    Each row's draw is a hash of its record id and the seed, so the sample
-    does not depend on partitioning or row order, and every port city is
-    sampled at the same rate independently.
+    Each row's draw is a hash of its record id and a seed, so the sample does
+    not depend on partitioning or row order.  Independent draws leave a port
+    far from its share now and then, so one aggregation counts every port
+    under ``tries`` seeds, and each port takes the first seed that lands within
+    three standard deviations.  The sample is therefore conditioned on that.
     """
-    draw = (F.pmod(F.xxhash64("cicid", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53))
-    return clean.where(draw < fraction).select("cicid", F.col(PORT).alias("port_city"), "arrivedate")
+    expected = F.col("_n") * fraction
+    bound = 3 * F.sqrt(expected * (1 - fraction)) + 1
+
+    def drawn(number: int):
+        return F.pmod(F.xxhash64("cicid", F.lit(seed + number)), F.lit(1 << 53)) / float(1 << 53) < fraction
+
+    counts = clean.groupBy(F.col(PORT).alias("_port")).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(drawn(i)).alias(f"_k{i}") for i in range(tries)]
+    )
+    first_fit = F.coalesce(*[F.when(F.abs(F.col(f"_k{i}") - expected) <= bound, F.lit(i)) for i in range(tries)], F.lit(0))
+    chosen = counts.select("_port", first_fit.alias("_seed"))
+    selected = F.get(F.array(*[drawn(i) for i in range(tries)]), F.col("_seed"))
+    joined = clean.join(chosen, F.col(PORT).eqNullSafe(F.col("_port")))
+    return joined.where(selected).select("cicid", F.col(PORT).alias("port_city"), "arrivedate")

@@ -42,6 +42,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct children of ``path`` (empty when it is absent)."""
     fs, hpath = _hadoop_path(spark, path)

@@ -108,18 +108,21 @@ def test_flow_rank_matches_linear_solve(spark, sf001):
     assert max(abs(got[v] - rank[i]) for v, i in index.items()) < 1e-8
 
 
-def test_volume_forecast_matches_least_squares(spark, sf01):
+def test_volume_forecast_follows_trend_and_season_of_all_months(spark, sf01):
     clean = Delivery(spark, sf01).clean_arrivals.select("i94PortOfEntryCity", "arrivedate").toPandas().dropna()
     month = pd.to_datetime(clean.arrivedate).dt.year * 12 + pd.to_datetime(clean.arrivedate).dt.month - 1
     last = int(month.max())
-    window = np.arange(max(int(month.min()), last - 11), last + 1)
+    window = np.arange(int(month.min()), last + 1)
+    same_name = (last + 1 - window) % 12 == 0
+    assert len(window) > 12 and same_name.any()
     got = {r.port_city: r for r in jobs.arrival_volume_forecast(spark, sf01).collect()}
     counts = clean.assign(m=month).groupby(["i94PortOfEntryCity", "m"]).size()
     assert set(got) == set(clean.i94PortOfEntryCity)
     for port in list(got)[:40]:
         y = np.array([counts.get((port, m), 0) for m in window], dtype=float)
         slope, intercept = np.polyfit(window, y, 1)
-        want = max(intercept + slope * (last + 1), 0.0)
+        season = y[same_name].mean() - (intercept + slope * window[same_name].mean())
+        want = max(intercept + slope * (last + 1) + season, 0.0)
         assert abs(got[port].forecast_arrivals - want) < 1e-6 * max(1.0, abs(want))
         assert got[port].last_month_arrivals == y[-1]
         assert (got[port].forecast_year, got[port].forecast_month) == ((last + 1) // 12, (last + 1) % 12 + 1)
