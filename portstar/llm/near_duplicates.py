@@ -8,11 +8,14 @@ signature; every cell keeps the shingle of its earliest mark.  A process stops
 as soon as its next mark comes later than the latest mark of all cells, so long
 texts need little more than one mark per shingle.
 
-Cells are joined into bands.  Texts that agree in a band are candidates, and
-every candidate is compared with the smallest and the largest key of its
-bucket, never with all others, so the number of pairs grows with the number of
-texts even when thousands share a bucket.  Candidates are verified on the exact
-Jaccard similarity of their shingle sets; connected texts form one class.
+Cells are joined into bands.  Texts that agree in a band share a bucket and are
+candidates, verified on the exact Jaccard similarity of their shingle sets;
+connected texts form one class.  Every text is first compared with the smallest
+and the largest key of its bucket only, so the number of pairs grows with the
+number of texts even when thousands share a bucket.  That settles a bucket whose
+texts are then all in one class.  In the others more texts are compared with
+all that are left, until no two texts of different classes in a bucket are
+uncompared: no link between candidates is lost.
 
 Equal texts are one text from the start.  They are told apart by a 64-bit hash:
 among n texts about n * n / 2**65 pairs are merged by accident.
@@ -41,6 +44,8 @@ BANDS = 26
 ROWS = 5
 #: Marks drawn at once while few shingles are left.
 MARKS = 1 << 15
+#: Texts of an unsettled bucket that the others are compared with; as many times more at each further step.
+PIVOTS = 8
 #: Keys of 8 bytes are broadcast up to this number (16 MB).
 BROADCAST_KEYS = 2_000_000
 
@@ -120,15 +125,20 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _candidates(bands: DataFrame) -> DataFrame:
-    """Pairs ``a`` > ``b`` or ``a`` < ``b`` of keys that share a band with its smallest or largest key."""
-    members = bands.select("key", F.explode("bands").alias("band"))
-    ends = (
-        members.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+def _ends(members: DataFrame) -> DataFrame:
+    """Smallest and largest key, and number of texts, of every bucket with more than one."""
+    return (
+        members.groupBy("band")
+        .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("size"))
+        .where("low < high")
     )
-    met = members.join(ends, "band")
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of keys that share a bucket of which one is the smallest or largest key."""
     return (
-        met.select("key", F.explode(F.array("low", "high")).alias("other"))
+        members.join(_ends(members), "band")
+        .select("key", F.explode(F.array("low", "high")).alias("other"))
         .where("key <> other")
         .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b"))
         .distinct()
@@ -189,6 +199,64 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _label_of(keyed: DataFrame, labels: DataFrame, key: str = "key", label: str = "label") -> DataFrame:
+    """``keyed`` with the label of its ``key`` column: the key itself while it has no link."""
+    known = labels.select(F.col("key").alias(key), F.col("label").alias("_known"))
+    return keyed.join(known, key, "left").withColumn(label, F.coalesce("_known", key)).drop("_known")
+
+
+def _unsettled(members: DataFrame, pivots: int) -> DataFrame:
+    """``members`` (``band``, ``key``, ``label``) of buckets with several labels.
+
+    ``pivot`` marks about ``pivots`` of each bucket, and all of a bucket that has no more.
+    """
+    several = (
+        members.groupBy("band")
+        .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"))
+        .where("low < high")
+        .select("band", F.ceil(F.col("size") / pivots).alias("one_in"))
+    )
+    chosen = F.pmod(F.xxhash64("key", "band"), F.col("one_in")) == 0
+    return members.join(several, "band").select("band", "key", "label", chosen.alias("pivot"))
+
+
+def link_texts(bands: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``key`` and ``label`` of every text linked with another one of its buckets.
+
+    ``bands`` has a ``key`` and its array ``bands``, ``texts`` a ``key`` and its ``text``.
+    """
+    members = bands.select("key", F.explode("bands").alias("band"))
+    labels = connected(_verified(_stored(_candidates(members), "candidates"), texts, similarity))
+    left = members.join(_ends(members).where("size > 3"), "band").where("key <> low AND key <> high")
+    left = left.select("band", "key")
+    pivots = PIVOTS
+    while True:
+        left = _stored(_unsettled(_label_of(left, labels), pivots), "unsettled")
+        if left.isEmpty():
+            return labels
+        pivot = left.where("pivot").select("band", F.col("key").alias("other"), F.col("label").alias("other_label"))
+        pairs = (
+            left.join(pivot, "band")
+            .where("label <> other_label")
+            .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b"))
+            .distinct()
+        )
+        links = _verified(_stored(pairs, "candidates"), texts, similarity)
+        links = _label_of(_label_of(links, labels, "a", "label_a"), labels, "b", "label_b")
+        # Classes that a link joins take the smallest of their labels.
+        joined = connected(links.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
+        renamed = joined.select(F.col("key").alias("label"), F.col("label").alias("_joined"))
+        labels = _stored(
+            labels.join(renamed, "label", "left")
+            .select("key", F.coalesce("_joined", "label").alias("label"))
+            .union(joined.join(labels, "key", "left_anti").select("key", "label")),
+            "labels",
+        )
+        # A pivot has met all others of its bucket.
+        left = left.where("NOT pivot").select("band", "key")
+        pivots *= PIVOTS
+
+
 def find_classes(
     documents: DataFrame, similarity: float = SIMILARITY, text: str = "text", doc_id: str = "doc_id"
 ) -> DataFrame:
@@ -200,8 +268,7 @@ def find_classes(
     body = text_or_empty(F.col(text))
     texts = documents.select(F.xxhash64(body).alias("key"), body.alias("text"))
     bands = _stored(texts.mapInArrow(_band_batches, "key bigint, bands array<bigint>").dropDuplicates(["key"]), "bands")
-    pairs = _stored(_candidates(bands), "candidates")
-    labels = connected(_verified(pairs, texts, similarity))
+    labels = link_texts(bands, texts, similarity)
 
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(body).alias("key"))
     labelled = _stored(

@@ -108,6 +108,23 @@ def test_near_duplicates_equal_brute_force(spark):
     assert kept.columns == ["doc_id", "text", "_row", "key"]
 
 
+def test_no_link_inside_a_large_bucket_is_lost(spark):
+    """Chains of edited texts, all in one bucket, whose links hardly ever touch its smallest or largest key."""
+    draw = random.Random(11)
+    texts, expected = [], {}
+    for chain in range(12):
+        words = [f"c{chain}w{i}" for i in range(90)]
+        keys = range(len(texts), len(texts) + draw.randrange(1, 7))
+        for key in keys:
+            texts.append((key, " ".join(words)))
+            words[draw.randrange(len(words))] = f"edit{key}"
+        if len(keys) > 1:
+            expected |= dict.fromkeys(keys, keys[0])
+    bands = spark.createDataFrame([(key, [1]) for key, _ in texts], "key bigint, bands array<bigint>")
+    labels = near_duplicates.link_texts(bands, spark.createDataFrame(texts, "key bigint, text string"))
+    assert {r.key: r.label for r in labels.collect()} == expected
+
+
 def test_signatures_estimate_weighted_similarity():
     import pyarrow as pa
 
