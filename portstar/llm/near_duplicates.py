@@ -13,9 +13,10 @@ candidates, verified on the exact Jaccard similarity of their shingle sets;
 connected texts form one class.  Every text is first compared with the smallest
 and the largest key of its bucket only, so the number of pairs grows with the
 number of texts even when thousands share a bucket.  That settles a bucket whose
-texts are then all in one class.  In the others more texts are compared with
-all that are left, until no two texts of different classes in a bucket are
-uncompared: no link between candidates is lost.
+texts are then all in one class.  In the others, up to 64 texts are all compared
+with each other; of larger ones a few more texts at a time meet all that are
+left, until a step finds no new link.  A link between two texts of such a large
+bucket can be missed if neither has met the others by then.
 
 Equal texts are one text from the start.  They are told apart by a 64-bit hash:
 among n texts about n * n / 2**65 pairs are merged by accident.
@@ -44,8 +45,10 @@ BANDS = 26
 ROWS = 5
 #: Marks drawn at once while few shingles are left.
 MARKS = 1 << 15
-#: Texts of an unsettled bucket that the others are compared with; as many times more at each further step.
+#: Texts of a large unsettled bucket that the others are compared with at each step.
 PIVOTS = 8
+#: Unsettled buckets of up to so many texts are compared completely.
+SMALL_BUCKET = 64
 #: Keys of 8 bytes are broadcast up to this number (16 MB).
 BROADCAST_KEYS = 2_000_000
 
@@ -205,16 +208,16 @@ def _label_of(keyed: DataFrame, labels: DataFrame, key: str = "key", label: str
     return keyed.join(known, key, "left").withColumn(label, F.coalesce("_known", key)).drop("_known")
 
 
-def _unsettled(members: DataFrame, pivots: int) -> DataFrame:
+def _unsettled(members: DataFrame) -> DataFrame:
     """``members`` (``band``, ``key``, ``label``) of buckets with several labels.
 
-    ``pivot`` marks about ``pivots`` of each bucket, and all of a bucket that has no more.
+    ``pivot`` marks all texts of a small bucket and about ``PIVOTS`` of a large one.
     """
     several = (
         members.groupBy("band")
         .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"))
         .where("low < high")
-        .select("band", F.ceil(F.col("size") / pivots).alias("one_in"))
+        .select("band", F.when(F.col("size") <= SMALL_BUCKET, 1).otherwise(F.ceil(F.col("size") / PIVOTS)).alias("one_in"))
     )
     chosen = F.pmod(F.xxhash64("key", "band"), F.col("one_in")) == 0
     return members.join(several, "band").select("band", "key", "label", chosen.alias("pivot"))
@@ -229,9 +232,8 @@ def link_texts(bands: DataFrame, texts: DataFrame, similarity: float = SIMILARIT
     labels = connected(_verified(_stored(_candidates(members), "candidates"), texts, similarity))
     left = members.join(_ends(members).where("size > 3"), "band").where("key <> low AND key <> high")
     left = left.select("band", "key")
-    pivots = PIVOTS
     while True:
-        left = _stored(_unsettled(_label_of(left, labels), pivots), "unsettled")
+        left = _stored(_unsettled(_label_of(left, labels)), "unsettled")
         if left.isEmpty():
             return labels
         pivot = left.where("pivot").select("band", F.col("key").alias("other"), F.col("label").alias("other_label"))
@@ -245,6 +247,8 @@ def link_texts(bands: DataFrame, texts: DataFrame, similarity: float = SIMILARIT
         links = _label_of(_label_of(links, labels, "a", "label_a"), labels, "b", "label_b")
         # Classes that a link joins take the smallest of their labels.
         joined = connected(links.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
+        if joined.isEmpty():
+            return labels
         renamed = joined.select(F.col("key").alias("label"), F.col("label").alias("_joined"))
         labels = _stored(
             labels.join(renamed, "label", "left")
@@ -254,7 +258,6 @@ def link_texts(bands: DataFrame, texts: DataFrame, similarity: float = SIMILARIT
         )
         # A pivot has met all others of its bucket.
         left = left.where("NOT pivot").select("band", "key")
-        pivots *= PIVOTS
 
 
 def find_classes(
