@@ -8,15 +8,18 @@ signature; every cell keeps the shingle of its earliest mark.  A process stops
 as soon as its next mark comes later than the latest mark of all cells, so long
 texts need little more than one mark per shingle.
 
+Occurrences weigh by their logarithm, so that one line repeated hundreds of
+times does not stand for the whole text.
+
 Cells are joined into bands.  Texts that agree in a band share a bucket and are
 candidates, verified on the exact Jaccard similarity of their shingle sets;
 connected texts form one class.  Every text is first compared with the smallest
 and the largest key of its bucket only, so the number of pairs grows with the
 number of texts even when thousands share a bucket.  That settles a bucket whose
-texts are then all in one class.  In the others, up to 64 texts are all compared
-with each other; of larger ones a few more texts at a time meet all that are
-left, until a step finds no new link.  A link between two texts of such a large
-bucket can be missed if neither has met the others by then.
+texts are then all in one class.  The texts of all others, such as those that
+share one long passage, meet by their rarest shingles instead: two sets can only
+reach the similarity if they share one of those, so no link is lost and a
+passage that all of them hold makes no pairs.
 
 Equal texts are one text from the start.  They are told apart by a 64-bit hash:
 among n texts about n * n / 2**65 pairs are merged by accident.
@@ -31,7 +34,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portstar.llm.hashing import Words, chunks, hash_words, mix
@@ -45,10 +48,6 @@ BANDS = 26
 ROWS = 5
 #: Marks drawn at once while few shingles are left.
 MARKS = 1 << 15
-#: Texts of a large unsettled bucket that the others are compared with at each step.
-PIVOTS = 8
-#: Unsettled buckets of up to so many texts are compared completely.
-SMALL_BUCKET = 64
 #: Keys of 8 bytes are broadcast up to this number (16 MB).
 BROADCAST_KEYS = 2_000_000
 
@@ -71,7 +70,7 @@ def signatures(shingles: Words, cells: int) -> np.ndarray:
     text, element, counts = _distinct_counts(shingles)
     first_mark = np.full(texts * cells, np.inf)
     owner = np.zeros(texts * cells, np.uint64)
-    rate = counts.astype(float)
+    rate = 1 + np.log2(counts)
     time = np.zeros(len(text))
     drawn = 0
     while len(text):
@@ -148,17 +147,24 @@ def _candidates(members: DataFrame) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose shingle sets reach ``similarity``."""
-    involved = _stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "candidate-texts")
-    if involved.count() <= BROADCAST_KEYS:
-        involved = F.broadcast(involved)
-    sets = _stored(
-        texts.join(involved, "key", "left_semi")
+def _shingle_sets(keys: DataFrame, texts: DataFrame) -> DataFrame:
+    """``key`` and ``shingles`` of the texts whose key is in ``keys``."""
+    if keys.count() <= BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return _stored(
+        texts.join(keys, "key", "left_semi")
         .mapInArrow(_shingle_batches, "key bigint, shingles array<int>")
         .dropDuplicates(["key"]),
-        "candidate-shingles",
+        "shingle-sets",
     )
+
+
+def _ends_of(pairs: DataFrame) -> DataFrame:
+    return _stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "candidate-texts")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose shingle sets reach ``similarity``."""
     left, right = (
         sets.select(F.col("key").alias(end), F.col("shingles").alias(f"of_{end}")) for end in ("a", "b")
     )
@@ -172,6 +178,63 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
     )
 
 
+def _prefixes(sets: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of every text, one row each, with their ``position`` from the rarest.
+
+    A set of n shingles that shares none of its first n - ceil(similarity * n) + 1
+    with another one cannot reach the similarity.  Shingles found in one class
+    only can join nothing: they come first and are left out.
+    """
+    rows = sets.join(labels, "key").select(
+        "key", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    )
+    common = (
+        rows.groupBy("shingle")
+        .agg(F.count("*").alias("texts"), F.min("label").alias("low"), F.max("label").alias("high"))
+        .where("low < high")
+        .select("shingle", "texts")
+    )
+    ranked = (
+        rows.join(common, "shingle")
+        .groupBy("key", "label", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
+        .withColumn("before", F.col("size") - F.size("common"))
+    )
+    length = F.greatest(_prefix_length(F.col("size"), similarity) - F.col("before"), F.lit(0))
+    return ranked.select(
+        "key", "label", "size", "before", F.posexplode(F.slice("common", F.lit(1), length)).alias("at", "entry")
+    ).select("key", "label", "size", F.col("entry.shingle").alias("shingle"), (F.col("before") + F.col("at")).alias("position"))
+
+
+def _prefix_length(size: Column, share: float) -> Column:
+    # The small term keeps a product that should be whole from being rounded up.
+    return (size - F.ceil(size * share - 1e-6) + 1).cast("int")
+
+
+def _rare_pairs(prefixes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of texts with different labels that can still reach ``similarity`` by a shared rare shingle.
+
+    The smaller set of a pair needs a larger share of its shingles in common,
+    hence a shorter prefix.
+    """
+    part = 2 * similarity / (1 + similarity)
+    long = prefixes.alias("long")
+    short = prefixes.where(F.col("position") < _prefix_length(F.col("size"), part)).alias("short")
+    return (
+        long.join(short, "shingle")
+        .where("long.label <> short.label")
+        .where("long.size > short.size OR (long.size = short.size AND long.key > short.key)")
+        .where(F.col("short.size") >= similarity * F.col("long.size") - 1e-6)
+        # What the first shared shingle and all later ones can add up to.
+        .where(
+            F.least(F.expr("long.size - long.position"), F.expr("short.size - short.position"))
+            >= part / 2 * (F.col("long.size") + F.col("short.size")) - 1e-6
+        )
+        .select(F.least("long.key", "short.key").alias("a"), F.greatest("long.key", "short.key").alias("b"))
+        .distinct()
+    )
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``key`` and ``label`` (the smallest key it is connected with) for every end of ``links`` (``a``, ``b``).
 
@@ -209,18 +272,11 @@ def _label_of(keyed: DataFrame, labels: DataFrame, key: str = "key", label: str
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """``members`` (``band``, ``key``, ``label``) of buckets with several labels.
-
-    ``pivot`` marks all texts of a small bucket and about ``PIVOTS`` of a large one.
-    """
+    """``key`` and ``label`` of all ``members`` (``band``, ``key``, ``label``) of buckets with several labels."""
     several = (
-        members.groupBy("band")
-        .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"))
-        .where("low < high")
-        .select("band", F.when(F.col("size") <= SMALL_BUCKET, 1).otherwise(F.ceil(F.col("size") / PIVOTS)).alias("one_in"))
+        members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     )
-    chosen = F.pmod(F.xxhash64("key", "band"), F.col("one_in")) == 0
-    return members.join(several, "band").select("band", "key", "label", chosen.alias("pivot"))
+    return members.join(several, "band", "left_semi").select("key", "label").distinct()
 
 
 def link_texts(bands: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -229,35 +285,25 @@ def link_texts(bands: DataFrame, texts: DataFrame, similarity: float = SIMILARIT
     ``bands`` has a ``key`` and its array ``bands``, ``texts`` a ``key`` and its ``text``.
     """
     members = bands.select("key", F.explode("bands").alias("band"))
-    labels = connected(_verified(_stored(_candidates(members), "candidates"), texts, similarity))
-    left = members.join(_ends(members).where("size > 3"), "band").where("key <> low AND key <> high")
-    left = left.select("band", "key")
-    while True:
-        left = _stored(_unsettled(_label_of(left, labels)), "unsettled")
-        if left.isEmpty():
-            return labels
-        pivot = left.where("pivot").select("band", F.col("key").alias("other"), F.col("label").alias("other_label"))
-        pairs = (
-            left.join(pivot, "band")
-            .where("label <> other_label")
-            .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b"))
-            .distinct()
-        )
-        links = _verified(_stored(pairs, "candidates"), texts, similarity)
-        links = _label_of(_label_of(links, labels, "a", "label_a"), labels, "b", "label_b")
-        # Classes that a link joins take the smallest of their labels.
-        joined = connected(links.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
-        if joined.isEmpty():
-            return labels
-        renamed = joined.select(F.col("key").alias("label"), F.col("label").alias("_joined"))
-        labels = _stored(
-            labels.join(renamed, "label", "left")
-            .select("key", F.coalesce("_joined", "label").alias("label"))
-            .union(joined.join(labels, "key", "left_anti").select("key", "label")),
-            "labels",
-        )
-        # A pivot has met all others of its bucket.
-        left = left.where("NOT pivot").select("band", "key")
+    pairs = _stored(_candidates(members), "candidates")
+    labels = connected(_verified(pairs, _shingle_sets(_ends_of(pairs), texts), similarity))
+
+    # The smallest and the largest key of a bucket have met all others.
+    inner = members.join(_ends(members).where("size > 3"), "band").where("key <> low AND key <> high")
+    left = _stored(_unsettled(_label_of(inner.select("band", "key"), labels)), "unsettled")
+    sets = _shingle_sets(left.select("key"), texts)
+    pairs = _stored(_rare_pairs(_stored(_prefixes(sets, left, similarity), "prefixes"), similarity), "candidates")
+    links = _verified(pairs, sets, similarity)
+    links = _label_of(_label_of(links, labels, "a", "label_a"), labels, "b", "label_b")
+    # Classes that a link joins take the smallest of their labels.
+    joined = connected(links.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
+    renamed = joined.select(F.col("key").alias("label"), F.col("label").alias("_joined"))
+    return _stored(
+        labels.join(renamed, "label", "left")
+        .select("key", F.coalesce("_joined", "label").alias("label"))
+        .union(joined.join(labels, "key", "left_anti").select("key", "label")),
+        "labels",
+    )
 
 
 def find_classes(

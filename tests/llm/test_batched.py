@@ -125,6 +125,31 @@ def test_no_link_inside_a_large_bucket_is_lost(spark):
     assert {r.key: r.label for r in labels.collect()} == expected
 
 
+def test_texts_that_share_one_long_passage_are_linked_as_by_brute_force(spark):
+    """One bucket of 200 texts, most of which only share a passage; some are edited copies of others."""
+    draw = random.Random(3)
+    passage = [f"shared{i}" for i in range(60)]
+    texts: list[str] = []
+    for number in range(200):
+        if number % 4 == 3:
+            words = draw.choice(texts).split()
+            for _ in range(draw.randrange(1, 4)):
+                words[draw.randrange(len(words))] = f"edit{number}"
+        else:
+            words = passage + [f"t{number}w{i}" for i in range(draw.randrange(1, 60))]
+        texts.append(" ".join(words))
+    label = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if _similarity(texts[i], texts[j]) >= 0.8:
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    bands = spark.createDataFrame([(i, [1]) for i in range(len(texts))], "key bigint, bands array<bigint>")
+    rows = near_duplicates.link_texts(bands, spark.createDataFrame(list(enumerate(texts)), "key bigint, text string"))
+    found = {r.key: r.label for r in rows.collect()}
+    assert [found.get(i, i) for i in range(len(texts))] == label
+
+
 def test_signatures_estimate_weighted_similarity():
     import pyarrow as pa
 
@@ -136,6 +161,12 @@ def test_signatures_estimate_weighted_similarity():
     assert abs((signature[0] == signature[1]).mean() - 80 / 120) < 0.04
     assert not signature[2].any()
 
+    # Eight occurrences weigh 1 + log2(8) = 4 times as much as one.
+    weighted = hash_words(pa.array(["x y", " ".join(["x"] * 8 + ["y"])])).shingles(1)
+    signature = near_duplicates.signatures(weighted, 4000)
+    x_first = (signature[1] == signature[1][0]).mean()
+    assert min(abs(x_first - 0.8), abs(x_first - 0.2)) < 0.03
+
 
 def _align(item, passage):
     rows = np.zeros((len(item) + 1, len(passage) + 1), int)
