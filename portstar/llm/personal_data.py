@@ -275,6 +275,17 @@ def _replacement(identifier: Identifier) -> Callable[[Column], Column]:
     return step
 
 
+def _generalised(value: Column) -> Column:
+    """``value`` with disclosing terms replaced; the labels of identifiers stay as they are."""
+    labels = "|".join(sorted({identifier.kind.upper() for identifier in IDENTIFIERS}))
+    return replace_matches(
+        value,
+        rf"\[(?:{labels})\]|{TERM}",
+        lambda match: F.array_contains(F.col("_terms"), F.lower(match)),
+        "[TERM]",
+    )
+
+
 def sanitise(
     documents: DataFrame,
     disclosure: float = DISCLOSURE,
@@ -289,12 +300,9 @@ def sanitise(
     carried = numbered(documents)
     own_text, own_id = numbered_name(documents, text), numbered_name(documents, doc_id)
     joined = _with_terms(carried, disclosure, min_contexts, own_text, own_id)
-    cleaned = F.when(
-        F.col("_terms").isNotNull(),
-        replace_matches(
-            F.col("_text"), TERM, lambda value: F.array_contains(F.col("_terms"), F.lower(value)), "[TERM]"
-        ),
-    ).otherwise(F.col("_text"))
+    # Identifiers go first: a term inside an address would break the pattern that finds it.
+    cleaned = F.col("_text")
     for identifier in (*IDENTIFIERS, *GROUPED):
         cleaned = let(cleaned, _replacement(identifier))
+    cleaned = F.when(F.col("_terms").isNotNull(), let(cleaned, _generalised)).otherwise(cleaned)
     return renamed_back(joined.withColumn(own_text, F.when(F.col(own_text).isNotNull(), cleaned)), documents)
