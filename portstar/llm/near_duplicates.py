@@ -9,7 +9,10 @@ as soon as its next mark comes later than the latest mark of all cells, so long
 texts need little more than one mark per shingle.
 
 Occurrences weigh by their logarithm, so that one line repeated hundreds of
-times does not stand for the whole text.
+times does not stand for the whole text.  Links are defined on shingle sets,
+though, and two texts with nearly the same set can repeat its lines differently.
+Every text therefore has a signature in which all shingles weigh the same, and
+one with repeated shingles has the weighted one besides.
 
 Cells are joined into bands.  Texts that agree in a band share a bucket and are
 candidates, verified on the exact Jaccard similarity of their shingle sets;
@@ -43,7 +46,8 @@ from portstar.session import scratch_path
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: 26 bands of 5 cells find a pair of similarity 0.8 in all but 1 of 30,000 cases.
+#: 26 bands of 5 cells, all shingles weighing the same, find a pair of similarity 0.8
+#: in all but 1 of 30,000 cases.
 BANDS = 26
 ROWS = 5
 #: Marks drawn at once while few shingles are left.
@@ -64,13 +68,16 @@ def _distinct_counts(shingles: Words) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return (kept >> np.uint64(44)).astype(np.int64), mix(kept & np.uint64((1 << 44) - 1)), counts
 
 
-def signatures(shingles: Words, cells: int) -> np.ndarray:
-    """Signature of every text: for each cell the shingle whose mark came first, 0 without shingles."""
+def signatures(shingles: Words, cells: int, weighted: bool = True) -> np.ndarray:
+    """Signature of every text: for each cell the shingle whose mark came first, 0 without shingles.
+
+    Unless ``weighted``, a repeated shingle weighs as much as any other.
+    """
     texts = len(shingles.first) - 1
     text, element, counts = _distinct_counts(shingles)
     first_mark = np.full(texts * cells, np.inf)
     owner = np.zeros(texts * cells, np.uint64)
-    rate = 1 + np.log2(counts)
+    rate = 1 + np.log2(counts) if weighted else np.ones(len(counts))
     time = np.zeros(len(text))
     drawn = 0
     while len(text):
@@ -101,14 +108,36 @@ def _bands(signature: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return out.view(np.int64)
 
 
+def _repeating(shingles: Words) -> tuple[np.ndarray, Words]:
+    """Numbers and shingles of the texts that repeat a shingle."""
+    text, _, counts = _distinct_counts(shingles)
+    lengths = np.diff(shingles.first)
+    chosen = np.zeros(len(lengths), bool)
+    chosen[text[counts > 1]] = True
+    first = np.concatenate([[0], np.cumsum(lengths[chosen])])
+    return np.flatnonzero(chosen), Words(shingles.hashes[np.repeat(chosen, lengths)], first)
+
+
+def text_bands(shingles: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Different bands of all texts, text after text, and where each text's bands start."""
+    cells = BANDS * ROWS
+    plain = _bands(signatures(shingles, cells, weighted=False), BANDS, ROWS)
+    some = np.flatnonzero(np.diff(shingles.first) > 0)
+    repeating, repeated = _repeating(shingles)
+    weighted = _bands(signatures(repeated, cells), BANDS, ROWS)
+    further = weighted != plain[repeating]
+    text = np.concatenate([np.repeat(some, BANDS), np.repeat(repeating, BANDS)[further.ravel()]])
+    bands = np.concatenate([plain[some].ravel(), weighted[further]])
+    order = np.argsort(text, kind="stable")
+    return bands[order], np.searchsorted(text[order], np.arange(len(shingles.first)))
+
+
 def _band_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in chunks(batch, "text"):
             shingles = hash_words(part.column("text")).shingles(SHINGLE)
-            bands = _bands(signatures(shingles, BANDS * ROWS), BANDS, ROWS)
-            some = np.diff(shingles.first) > 0
-            offsets = np.concatenate([[0], np.cumsum(np.where(some, BANDS, 0))]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands[some].ravel()))
+            bands, offsets = text_bands(shingles)
+            lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(bands))
             yield pa.RecordBatch.from_arrays([part.column("key"), lists], ["key", "bands"])
 
 

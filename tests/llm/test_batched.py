@@ -168,6 +168,21 @@ def test_signatures_estimate_weighted_similarity():
     assert min(abs(x_first - 0.8), abs(x_first - 0.2)) < 0.03
 
 
+def test_texts_that_repeat_lines_differently_share_a_band():
+    """Copies with a line added 300 times: 0.89 alike as sets, 0.55 by weight."""
+    import pyarrow as pa
+
+    from portstar.llm.hashing import hash_words
+
+    for number in range(100):
+        text = " ".join(f"t{number}w{i}" for i in range(120))
+        line = " ".join(f"t{number}line{i}" for i in range(10))
+        copy = f"{text} " + " ".join([line] * 300)
+        bands, first = near_duplicates.text_bands(hash_words(pa.array([text, "", copy])).shingles(near_duplicates.SHINGLE))
+        assert first[1] == first[2] == near_duplicates.BANDS
+        assert set(bands[: first[1]]) & set(bands[first[2] :])
+
+
 def _align(item, passage):
     rows = np.zeros((len(item) + 1, len(passage) + 1), int)
     for i, a in enumerate(item, 1):
