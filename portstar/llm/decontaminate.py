@@ -33,6 +33,8 @@ from portstar.llm.text import numbered, numbered_name, renamed_back, text_or_emp
 SEED_WORDS = 3
 #: Share of the best possible score from which on a passage counts as copied.
 THRESHOLD = 0.6
+#: A passage that scores as much as this many equal words in a row is copied, however long the item.
+EXCERPT_WORDS = 20
 #: UTF-8 bytes of test items that one block sends to every task.
 BLOCK_BYTES = 32 << 20
 #: Alignments computed together.
@@ -79,21 +81,6 @@ class Items:
         order = np.argsort(seeds, kind="stable")
         return cls(np.array(ids, np.int64), words, seeds[order], item[order], place[order])
 
-    def rarest(self, hashes: np.ndarray, counts: np.ndarray) -> Items:
-        """The block without the commonest quarter of each item's seeds."""
-        frequency = np.zeros(len(self.seeds), np.int64)
-        at = np.searchsorted(hashes, self.seeds)
-        inside = at < len(hashes)
-        known = np.zeros(len(at), bool)
-        known[inside] = hashes[at[inside]] == self.seeds[inside]
-        frequency[known] = counts[at[known]]
-        order = np.lexsort((frequency, self.item))
-        sizes = np.bincount(self.item, minlength=len(self.ids))
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        kept = rank < np.ceil(0.75 * sizes)[self.item]
-        return Items(self.ids, self.words, self.seeds[kept], self.item[kept], self.place[kept])
-
 
 def alignment_scores(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
     """Best local alignment of each item with its passage, 1 for a complete copy.
@@ -120,22 +107,6 @@ def alignment_scores(items: list[np.ndarray], passages: list[np.ndarray]) -> np.
     return best / (2.0 * np.array([len(a) for a in items]))
 
 
-def _count_seeds(items: Items) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    seeds = np.unique(items.seeds)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(seeds), np.int64)
-        for batch in batches:
-            for part in chunks(batch, "text"):
-                found, _, _ = _grams(_words(part.column("text")))
-                at = np.minimum(np.searchsorted(seeds, found), len(seeds) - 1)
-                counts += np.bincount(at[seeds[at] == found], minlength=len(seeds))
-        some = counts > 0
-        yield pa.RecordBatch.from_arrays([pa.array(seeds[some].view(np.int64)), pa.array(counts[some])], ["seed", "n"])
-
-    return count
-
-
 def _meetings(items: Items, words: Words) -> np.ndarray:
     """Rows of text, item and first word of the passage to align, each once."""
     found, text, place = _grams(words)
@@ -160,6 +131,8 @@ def _align(items: Items, threshold: float) -> Callable[[Iterator[pa.RecordBatch]
             margin = len(own) // 2
             yield own, words.hashes[max(first, first + start - margin) : min(last, first + start + 2 * len(own) + margin)]
 
+    lengths = np.diff(items.words.first)
+
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "text"):
@@ -168,7 +141,7 @@ def _align(items: Items, threshold: float) -> Callable[[Iterator[pa.RecordBatch]
                 for k in range(0, len(met), ALIGNED_AT_ONCE):
                     rows = met[k : k + ALIGNED_AT_ONCE]
                     scores = alignment_scores(*map(list, zip(*passages(words, rows), strict=True)))
-                    kept = scores >= threshold
+                    kept = (scores >= threshold) | (scores * lengths[rows[:, 1]] >= EXCERPT_WORDS)
                     yield pa.RecordBatch.from_arrays(
                         [
                             part.column("doc_id").take(pa.array(rows[kept, 0])),
@@ -212,17 +185,7 @@ def find_copies(
     schema = f"doc_id {id_type}, key bigint, item_id bigint, score double"
     pairs = documents.sparkSession.createDataFrame([], schema)
     for items in _blocks(benchmark, item_id, text="text"):
-        counted = (
-            texts.select("text")
-            .mapInArrow(_count_seeds(items), "seed bigint, n bigint")
-            .groupBy("seed")
-            .agg(F.sum("n").alias("n"))
-            .toPandas()
-        )
-        hashes = counted["seed"].to_numpy(np.int64).view(np.uint64)
-        order = np.argsort(hashes)
-        rare = items.rarest(hashes[order], counted["n"].to_numpy(np.int64)[order])
-        pairs = pairs.union(texts.mapInArrow(_align(rare, threshold), schema))
+        pairs = pairs.union(texts.mapInArrow(_align(items, threshold), schema))
     return pairs.groupBy("doc_id", "key", "item_id").agg(F.max("score").alias("score"))
 
 
