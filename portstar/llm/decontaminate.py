@@ -1,20 +1,24 @@
 """Benchmark passages in training documents.
 
-Documents and test items meet on *seeds*: runs of three words of an item that
-are rare in the corpus.  The frequency of every such run is counted over all
-documents first, and each item drops its commonest quarter, so that every item
-keeps most of its seeds however often it was copied.  Where a seed is found, the
-words around it are aligned with the item (Smith-Waterman: a match scores 2, a
-different, missing or additional word -1).  The best local alignment, as a share
-of what the whole item would score, tells copies with edits from chance
-meetings.
-
-The documents are read twice and never shuffled.  Test items are gathered in
-blocks of bounded size, each of which is sent to all tasks in turn, so a large
+Documents and test items meet on *seeds*: pairs of neighbouring words of an
+item.  Where enough seeds of an item lie close together, the words around them
+are aligned with it (Smith-Waterman: a match scores 2, a different, missing or
+additional word -1).  The best local alignment, as a share of what the whole
+item would score, tells copies with edits from chance meetings.  An excerpt of
+a long item counts by its own length instead.
+
+No copy is lost before it is aligned.  With ``m`` matches and ``e`` edits, an
+alignment keeps at least ``m - e - 1`` seeds.  If it scores the share ``t`` of
+an item of ``n`` words, ``2m - e >= 2tn`` and ``m <= n``, so that at least
+``(2t - 1)n - 1`` seeds are left.  Fewer meetings are not aligned.
+
+The documents are read once for each block of test items and never shuffled.
+Blocks are of bounded size and each is sent to all tasks in turn, so a large
 benchmark costs more passes and not more memory.
 
 Words are compared in lower case (Latin letters) without ASCII punctuation.  NULL texts
-count as empty; items of fewer than three words have no seeds and are not found.
+count as empty.  Items of fewer than six words must share two seeds, since a single
+common pair would reach the threshold; items of fewer than three are not found.
 """
 
 from __future__ import annotations
@@ -30,7 +34,7 @@ from pyspark.sql import functions as F
 from portstar.llm.hashing import Words, chunks, hash_words
 from portstar.llm.text import numbered, numbered_name, renamed_back, text_or_empty
 
-SEED_WORDS = 3
+SEED_WORDS = 2
 #: Share of the best possible score from which on a passage counts as copied.
 THRESHOLD = 0.6
 #: A passage that scores as much as this many equal words in a row is copied, however long the item.
@@ -107,7 +111,13 @@ def alignment_scores(items: list[np.ndarray], passages: list[np.ndarray]) -> np.
     return best / (2.0 * np.array([len(a) for a in items]))
 
 
-def _meetings(items: Items, words: Words) -> np.ndarray:
+def _least_seeds(lengths: np.ndarray, threshold: float) -> np.ndarray:
+    """Seeds that a copy of an item, or an excerpt that counts, keeps at least."""
+    least = np.ceil((2 * threshold - 1) * np.minimum(lengths, EXCERPT_WORDS) - 1 - 1e-9)
+    return np.maximum(least, np.where(lengths < 6, 2, 1))
+
+
+def _meetings(items: Items, words: Words, threshold: float) -> np.ndarray:
     """Rows of text, item and first word of the passage to align, each once."""
     found, text, place = _grams(words)
     low = np.searchsorted(items.seeds, found)
@@ -117,10 +127,19 @@ def _meetings(items: Items, words: Words) -> np.ndarray:
     at = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
     item = items.item[at]
     length = np.diff(items.words.first)[item]
-    # Seeds of one copy lie on nearly the same diagonal; a passage covers two lengths of it.
+    # Edits move the seeds of one copy by less than the item's length, so its
+    # diagonals lie in one block of that length and the next.
     diagonal = np.repeat(place[near], n) - items.place[at]
-    rows = np.stack([np.repeat(text[near], n), item, diagonal // length * length], axis=1)
-    return np.unique(rows, axis=0)
+    blocks = np.stack([np.repeat(text[near], n), item, diagonal // length], axis=1)
+    rows, seeds = np.unique(blocks, axis=0, return_counts=True)
+    followed = (rows[1:] - rows[:-1] == [0, 0, 1]).all(axis=1)
+    together = seeds.copy()
+    together[:-1] += np.where(followed, seeds[1:], 0)
+    lengths = np.diff(items.words.first)[rows[:, 1]]
+    rows[:, 2] *= lengths
+    kept = np.flatnonzero(together >= _least_seeds(lengths, threshold))
+    # Items of like length are aligned together, which needs the least padding.
+    return rows[kept[np.argsort(lengths[kept], kind="stable")]]
 
 
 def _align(items: Items, threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -128,8 +147,12 @@ def _align(items: Items, threshold: float) -> Callable[[Iterator[pa.RecordBatch]
         for text, item, start in rows:
             own = items.words.hashes[items.words.first[item] : items.words.first[item + 1]]
             first, last = words.first[text], words.first[text + 1]
-            margin = len(own) // 2
-            yield own, words.hashes[max(first, first + start - margin) : min(last, first + start + 2 * len(own) + margin)]
+            # A copy can start before its first seed, by the words that edits moved.
+            yield own, words.hashes[max(first, first + start - len(own)) : min(last, first + start + 3 * len(own))]
+
+    def holds_enough(own: np.ndarray, passage: np.ndarray) -> bool:
+        """Whether as many of the item's words occur at all as an alignment that counts must match."""
+        return (own[:, None] == passage).any(axis=1).sum() >= min(threshold * len(own) - 1e-9, EXCERPT_WORDS)
 
     lengths = np.diff(items.words.first)
 
@@ -137,7 +160,8 @@ def _align(items: Items, threshold: float) -> Callable[[Iterator[pa.RecordBatch]
         for batch in batches:
             for part in chunks(batch, "text"):
                 words = _words(part.column("text"))
-                met = _meetings(items, words)
+                met = _meetings(items, words, threshold)
+                met = met[np.fromiter((holds_enough(*pair) for pair in passages(words, met)), bool, len(met))]
                 for k in range(0, len(met), ALIGNED_AT_ONCE):
                     rows = met[k : k + ALIGNED_AT_ONCE]
                     scores = alignment_scores(*map(list, zip(*passages(words, rows), strict=True)))
@@ -177,6 +201,7 @@ def find_copies(
 ) -> DataFrame:
     """Pairs of a document and a test item that it copies: ``doc_id``, ``key``, ``item_id``, ``score``.
 
+    Excerpts that score as much as :data:`EXCERPT_WORDS` equal words are listed below the threshold too.
     ``key`` is the hash of the document's text, which tells repeated ids apart.
     """
     body = text_or_empty(F.col(text))

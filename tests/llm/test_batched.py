@@ -212,6 +212,28 @@ def test_benchmark_copies_are_found_and_dropped(spark):
     assert decontaminate.find_copies(documents, benchmark.where("false")).count() == 0
 
 
+def test_every_copy_at_the_threshold_is_aligned():
+    """Items with words changed, left out and put in, against aligning all pairs."""
+    import pyarrow as pa
+
+    draw = np.random.default_rng(11)
+    copies = 0
+    for _ in range(1500):
+        item = [f"i{k}" for k in range(draw.integers(6, 40))]
+        edited = []
+        for word in item:
+            edit = draw.choice(4, p=[0.6, 0.1, 0.05, 0.25])
+            edited += [[word], ["changed"], [], ["added", word]][edit]
+        text = [f"before{k}" for k in range(draw.integers(0, 90))] + edited + ["after"] * 9
+        items = decontaminate.Items.of([1], [" ".join(item)])
+        words = decontaminate._words(pa.array([" ".join(text)]))
+        if decontaminate.alignment_scores([items.words.hashes], [words.hashes])[0] >= 0.6:
+            copies += 1
+            batch = pa.RecordBatch.from_pydict({"doc_id": [1], "key": [1], "text": [" ".join(text)]})
+            assert sum(found.num_rows for found in decontaminate._align(items, 0.6)(iter([batch])))
+    assert copies > 300
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(3, "http://a/ b", "<p>é\r\n\r\nWARC/1.1\r\n</p>"), (1, None, "same"), (2, "u", "same"), (4, "v", None), (5, "w", "")]
     table_ = spark.createDataFrame(pages, "page_id bigint, url string, html string")
