@@ -234,6 +234,14 @@ def test_every_copy_at_the_threshold_is_aligned():
     assert copies > 300
 
 
+def test_long_excerpts_of_an_item_are_found(spark):
+    item = " ".join(f"word{i}" for i in range(1000))
+    texts = [" ".join(f"word{i}" for i in range(a, b)) for a, b in [(200, 750), (400, 430), (400, 410)]]
+    benchmark = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    found = decontaminate.find_copies(table(spark, [f"some text {t} more text" for t in texts]), benchmark)
+    assert {r.doc_id: round(r.score, 3) for r in found.collect()} == {0: 0.55, 1: 0.03}
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(3, "http://a/ b", "<p>é\r\n\r\nWARC/1.1\r\n</p>"), (1, None, "same"), (2, "u", "same"), (4, "v", None), (5, "w", "")]
     table_ = spark.createDataFrame(pages, "page_id bigint, url string, html string")
