@@ -7,14 +7,15 @@ from patterns with checks on the digits.
 identifier when seeing it is nearly as informative as seeing the identifier
 itself: with probabilities counted over all documents, the pointwise mutual
 information of the two reaches a share (``disclosure``) of the identifier's own
-information content.  A name that only ever stands next to one address does, a
+information content.  A name found only in documents with one address does, a
 common word does not.  One document proves nothing, since all its rare words
-are unique to it, so a pair counts from ``min_contexts`` different surroundings
-on; copies of a document share their surroundings and count once.
+are unique to it, so a pair counts from ``min_contexts`` different documents
+on; near duplicates count once.
 
-Everything runs in Spark's own functions.  Only identifiers' surroundings are
-shuffled, keyed by identifier and term together, so that an identifier found in
-a third of all documents is spread over many tasks.
+Only identifiers that recur in different documents can have such terms, so only
+the documents that hold one are searched.  Their terms are shuffled keyed by
+identifier and term together, so that an identifier found in a third of all
+documents is spread over many tasks.
 
 NULL texts count as empty; documents without identifiers never change.
 """
@@ -27,6 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from portstar.llm import near_duplicates
 from portstar.llm.text import (
     find_spans,
     let,
@@ -40,8 +42,6 @@ from portstar.session import scratch_path
 
 DISCLOSURE = 0.9
 MIN_CONTEXTS = 3
-#: Code points before and after an identifier in which terms are looked for.
-REACH = 60
 TERM = r"\p{L}[\p{L}\p{N}]{2,}+"
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
@@ -146,22 +146,34 @@ def _keyed(documents: DataFrame, text: str, doc_id: str) -> DataFrame:
     return documents.select("*", F.col(doc_id).alias("_id"), F.xxhash64(body).alias("_hash"), body.alias("_text"))
 
 
-def _surroundings(keyed: DataFrame) -> DataFrame:
-    """One row per document and identifier, with the terms near it."""
-    start = F.greatest(F.col("span.start") - REACH, F.lit(0))
-    near = F.substring(F.col("_text"), start + 1, F.col("span.end") - start + REACH)
-    masked = F.lower(F.replace(F.col("near"), F.col("span.value"), F.lit(" ")))
-    return (
-        keyed.select("_id", "_hash", "_text", F.explode(identifier_spans(F.col("_text"))).alias("span"))
-        .select("_id", "_hash", "span", near.alias("near"))
-        .select(
-            "_id",
-            "_hash",
-            F.xxhash64("span.value").alias("entity"),
-            F.xxhash64("near").alias("context"),
-            F.array_distinct(F.regexp_extract_all(masked, F.lit(TERM), F.lit(0))).alias("terms"),
-        )
+def _terms(text: Column) -> Column:
+    """The different terms of a text in lower case, without those inside e-mail addresses."""
+    address = IDENTIFIERS[0]
+    outside = F.when(F.contains(text, F.lit(address.sign)), F.regexp_replace(text, address.pattern, " ")).otherwise(text)
+    return F.array_distinct(F.regexp_extract_all(F.lower(outside), F.lit(TERM), F.lit(0)))
+
+
+def _recurring(holders: DataFrame, min_contexts: int) -> DataFrame:
+    """The different texts that share an identifier with ``min_contexts`` texts or more.
+
+    ``holders`` are the documents with identifiers.  Columns ``_hash``,
+    ``copies`` (documents with this text), ``class_id`` of near duplicates,
+    ``entities`` and ``terms``.
+    """
+    texts = _stored(
+        holders.groupBy("_hash").agg(
+            F.count("*").alias("copies"), F.first("_text").alias("_text"), F.first("entities").alias("entities")
+        ),
+        "identifier-texts",
     )
+    held = texts.select("_hash", F.explode("entities").alias("entity"))
+    often = held.groupBy("entity").agg(F.count("*").alias("texts")).where(F.col("texts") >= min_contexts)
+    shared = held.join(often, "entity", "left_semi").groupBy("_hash").agg(F.collect_list("entity").alias("entities"))
+    chosen = _stored(texts.drop("entities").join(shared, "_hash"), "recurring-identifiers")
+    classes = near_duplicates.find_classes(chosen, text="_text", doc_id="_hash").select(
+        F.col("doc_id").alias("_hash"), "class_id"
+    )
+    return chosen.join(classes, "_hash").select("_hash", "copies", "class_id", "entities", _terms(F.col("_text")).alias("terms"))
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -183,8 +195,11 @@ def disclosing_terms(
     Columns ``_id``, ``_hash`` (of the text) and ``_terms``.
     """
     keyed = _keyed(documents.select(doc_id, text), text, doc_id).select("_id", "_hash", "_text")
-    near = _stored(_surroundings(keyed), "identifier-surroundings")
-    key = F.struct("_id", "_hash")
+    values = F.transform(identifier_spans(F.col("_text")), lambda span: F.xxhash64(span["value"]))
+    holders = _stored(
+        keyed.withColumn("entities", F.array_distinct(values)).where(F.size("entities") > 0), "identifier-documents"
+    )
+    near = _stored(_recurring(holders, min_contexts), "identifier-terms")
     documents_in_all = F.lit(documents.count())
     information = F.log(documents_in_all / F.col("n_entity"))
 
@@ -192,31 +207,32 @@ def disclosing_terms(
         mutual = F.log(documents_in_all * F.col("n_both") / (F.col("n_entity") * F.col(n_term)))
         return (information > 0) & (mutual >= disclosure * information)
 
-    by_term = near.select("*", F.explode("terms").alias("term"))
-    entities = near.groupBy("entity").agg(F.count_distinct(key).alias("n_entity"))
-    # A term is at least as frequent as it is near identifiers.  That bound
+    by_entity = near.select("copies", "class_id", "terms", F.explode("entities").alias("entity"))
+    entities = by_entity.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
+    # A term is at least as frequent as it is beside identifiers.  That bound
     # already rules out the common words, before the corpus is searched for the rest.
-    near_any = by_term.select("_id", "_hash", "term").distinct().groupBy("term").agg(F.count("*").alias("n_near"))
+    near_any = near.select("copies", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("copies").alias("n_near"))
     pairs = _stored(
-        by_term.groupBy("entity", "term")
-        .agg(F.count_distinct("context").alias("contexts"), F.count_distinct(key).alias("n_both"))
+        by_entity.select("copies", "class_id", "entity", F.explode("terms").alias("term"))
+        .groupBy("entity", "term", "class_id")
+        .agg(F.sum("copies").alias("copies"))
+        .groupBy("entity", "term")
+        .agg(F.count("*").alias("contexts"), F.sum("copies").alias("n_both"))
         .where(F.col("contexts") >= min_contexts)
         .join(entities, "entity")
         .join(near_any, "term")
         .where(discloses("n_near")),
-        "identifier-terms",
+        "disclosing-pairs",
     )
-    held = F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(TERM), F.lit(0)))
     term_counts = (
-        keyed.select(F.explode(held).alias("term"))
+        keyed.select(F.explode(_terms(F.col("_text"))).alias("term"))
         .join(pairs.select("term").distinct(), "term", "left_semi")
         .groupBy("term")
         .agg(F.count("*").alias("n_term"))
     )
     revealing = pairs.join(term_counts, "term").where(discloses("n_term")).select("entity", "term")
     return _stored(
-        near.select("_id", "_hash", "entity")
-        .distinct()
+        holders.select("_id", "_hash", F.explode("entities").alias("entity"))
         .join(revealing, "entity")
         .groupBy("_id", "_hash")
         .agg(F.collect_set("term").alias("_terms")),
