@@ -1,8 +1,8 @@
 """License notices in documents.
 
 Two findings per document.  *Phrases* are places where the words of a short
-license name stand next to each other.  *Notices* are text blocks (lines) that
-contain a template's words to a given share, found by an exact set-similarity
+license name stand next to each other.  *Notices* are text blocks (paragraphs,
+so that line breaks do not matter) that contain a template's words to a given share, found by an exact set-similarity
 join:
 
 1. the words of all templates are ordered by how many documents hold them,
@@ -39,7 +39,10 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Notices as projects put them into files, with their labels.
+#: Blank lines, which in comments can hold signs.
+PARAGRAPH = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"
+
+#: Notices as projects put them into files, and the paragraphs that tell license texts apart, with their labels.
 TEMPLATES = {
     "apache-2.0": "Licensed under the Apache License, Version 2.0",
     "mit-notice": "Released under the MIT License",
@@ -51,6 +54,46 @@ TEMPLATES = {
     "cc-by-nd-4.0": "Licensed under CC BY-ND 4.0",
     "bsd-3-clause": "Use of this source code is governed by a BSD style license that can be found in the LICENSE file",
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "mit-text": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the Software), to deal in the Software without restriction, including without "
+        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions"
+    ),
+    "isc-text": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies"
+    ),
+    "bsd-text": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met"
+    ),
+    "bsd-3-clause-text": (
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission"
+    ),
+    "apache-2.0-text": (
+        "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, "
+        "worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare "
+        "Derivative Works of, publicly display, publicly perform, sublicense, and distribute the Work and such "
+        "Derivative Works in Source or Object form"
+    ),
+    "gpl-text": (
+        "The GNU General Public License is a free, copyleft license for software and other kinds of works"
+    ),
+} | {
+    f"{label}-or-later": (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+        f"{name} General Public License as published by the Free Software Foundation; either version {version} of the "
+        "License, or (at your option) any later version"
+    )
+    for label, name, version in (
+        ("gpl-2.0", "", "2"),
+        ("gpl-3.0", "", "3"),
+        ("lgpl-2.1", "Lesser", "2.1"),
+        ("lgpl-3.0", "Lesser", "3"),
+        ("agpl-3.0", "Affero", "3"),
+    )
 }
 
 #: More templates than this belong in a table of their own and a shuffled join.
@@ -133,9 +176,9 @@ def find_notices(
     text: str = "text",
     carry: tuple[str, ...] = ("doc_id",),
 ) -> DataFrame:
-    """Every line that contains a template to at least ``threshold``.
+    """Every paragraph that contains a template to at least ``threshold``.
 
-    Returns the ``carry`` columns, ``line`` (from 0), ``label``, ``containment``
+    Returns the ``carry`` columns, ``block`` (from 0), ``label``, ``containment``
     and ``shared_words``.
     """
     spark = documents.sparkSession
@@ -143,15 +186,15 @@ def find_notices(
     table = template_table(spark, templates, word_frequencies(documents, vocabulary, text), threshold)
     prefixes = sorted({row["prefix_word"] for row in table.select("prefix_word").distinct().collect()})
     known = F.array(*[F.lit(word) for word in prefixes])
-    lines = (
+    blocks = (
         documents.where(F.arrays_overlap(license_words(F.col(text)), known))
-        .select(*carry, F.posexplode(F.split(text_or_empty(F.col(text)), "\n")).alias("line", "_line"))
-        .withColumn("_block", F.array_distinct(license_words(F.col("_line"))))
+        .select(*carry, F.posexplode(F.split(text_or_empty(F.col(text)), PARAGRAPH)).alias("block", "_paragraph"))
+        .withColumn("_block", F.array_distinct(license_words(F.col("_paragraph"))))
         .where(F.arrays_overlap("_block", known))
     )
     shared = F.size(F.array_intersect("_block", "template"))
     pairs = (
-        lines.withColumn("prefix_word", F.explode("_block"))
+        blocks.withColumn("prefix_word", F.explode(F.array_intersect("_block", known)))
         .join(F.broadcast(table), "prefix_word")
         .where(F.size("_block") >= F.col("least"))
         .where(F.size("template") - F.col("position") >= F.col("least"))
@@ -162,7 +205,7 @@ def find_notices(
     )
     containment = F.col("_shared") / F.size("template")
     return pairs.select(
-        *carry, "line", "label", containment.alias("containment"), F.col("_shared").alias("shared_words")
+        *carry, "block", "label", containment.alias("containment"), F.col("_shared").alias("shared_words")
     )
 
 
@@ -176,7 +219,7 @@ def scan_licenses(
 ) -> DataFrame:
     """License phrases and notices of every document, one row per input row.
 
-    Notices share most of their words, so a line takes the label it contains
+    Notices share most of their words, so a paragraph takes the label it contains
     best, the longer one of equals.  ``score`` is the highest containment
     found, 0 without a notice.  Rows that repeat an id are told apart by their
     text.
@@ -185,7 +228,7 @@ def scan_licenses(
     keyed = documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(body).alias("_text_hash"), body.alias("_text"))
     notices = (
         find_notices(keyed, templates, threshold, "_text", ("doc_id", "_text_hash"))
-        .groupBy("doc_id", "_text_hash", "line")
+        .groupBy("doc_id", "_text_hash", "block")
         .agg(F.max(F.struct("containment", "shared_words", "label")).alias("_best"))
         .select("doc_id", "_text_hash", "_best.label", "_best.containment")
         .groupBy("doc_id", "_text_hash")
