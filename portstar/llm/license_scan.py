@@ -178,8 +178,8 @@ def find_notices(
 ) -> DataFrame:
     """Every paragraph that contains a template to at least ``threshold``.
 
-    Returns the ``carry`` columns, ``block`` (from 0), ``label``, ``containment``
-    and ``shared_words``.
+    Returns the ``carry`` columns, ``block`` (from 0), ``label``, ``containment``,
+    ``shared_words`` and the words themselves (``matched``).
     """
     spark = documents.sparkSession
     vocabulary = sorted({w for notice in templates.values() for w in _split(notice)})
@@ -192,20 +192,20 @@ def find_notices(
         .withColumn("_block", F.array_distinct(license_words(F.col("_paragraph"))))
         .where(F.arrays_overlap("_block", known))
     )
-    shared = F.size(F.array_intersect("_block", "template"))
+    matched = F.array_intersect("template", "_block")
     pairs = (
         blocks.withColumn("prefix_word", F.explode(F.array_intersect("_block", known)))
         .join(F.broadcast(table), "prefix_word")
         .where(F.size("_block") >= F.col("least"))
         .where(F.size("template") - F.col("position") >= F.col("least"))
-        .withColumn("_shared", shared)
+        .withColumn("_shared", F.size(matched))
         .where(F.col("_shared") >= F.col("least"))
         # A block meets a template once for each prefix word they share: keep the rarest.
-        .where(F.col("prefix_word") == F.get(F.array_intersect("template", "_block"), F.lit(0)))
+        .where(F.col("prefix_word") == F.get(matched, F.lit(0)))
     )
     containment = F.col("_shared") / F.size("template")
     return pairs.select(
-        *carry, "block", "label", containment.alias("containment"), F.col("_shared").alias("shared_words")
+        *carry, "block", "label", containment.alias("containment"), F.col("_shared").alias("shared_words"), matched.alias("matched")
     )
 
 
@@ -219,18 +219,28 @@ def scan_licenses(
 ) -> DataFrame:
     """License phrases and notices of every document, one row per input row.
 
-    Notices share most of their words, so a paragraph takes the label it contains
-    best, the longer one of equals.  ``score`` is the highest containment
+    A paragraph can hold several notices.  Notices share most of their words, so
+    a label goes if all its words found there also belong to a better match.  ``score`` is the highest containment
     found, 0 without a notice.  Rows that repeat an id are told apart by their
     text.
     """
     body = text_or_empty(F.col(text))
     keyed = documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(body).alias("_text_hash"), body.alias("_text"))
+    rank = F.struct("containment", "shared_words", "label")
+
+    def stands(notice: Column) -> Column:
+        return ~F.exists(
+            "_found",
+            lambda other: (other["rank"] > notice["rank"])
+            & (F.size(F.array_except(notice["matched"], other["matched"])) == 0),
+        )
+
     notices = (
         find_notices(keyed, templates, threshold, "_text", ("doc_id", "_text_hash"))
         .groupBy("doc_id", "_text_hash", "block")
-        .agg(F.max(F.struct("containment", "shared_words", "label")).alias("_best"))
-        .select("doc_id", "_text_hash", "_best.label", "_best.containment")
+        .agg(F.collect_list(F.struct(rank.alias("rank"), "matched")).alias("_found"))
+        .select("doc_id", "_text_hash", F.explode(F.filter("_found", stands)).alias("_notice"))
+        .select("doc_id", "_text_hash", "_notice.rank.label", "_notice.rank.containment")
         .groupBy("doc_id", "_text_hash")
         .agg(F.collect_set("label").alias("_notices"), F.max("containment").alias("_containment"))
     )
