@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from portstar.llm import (
     secret_scan,
     sentence_pieces,
     token_counts,
+    vector_codes,
     web_archive,
 )
 from portstar.llm.text import count_kind, span_list
@@ -131,3 +133,21 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         F.when(F.col("score") >= GOOD_SCORE, 1).otherwise(0).alias("predicted"),
     )
+
+
+def encode_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every vector, the error summed over equal labels, and a digest of the codebooks."""
+    coded = vector_codes.compress(_table(spark, data_dir, "embeddings"))
+    path = f"{scratch_path(spark, 'coded-vectors')}/codes"
+    coded.vectors.select("vec_id", "label", "code", "error").write.parquet(path)
+    rows = spark.read.parquet(path)
+    totals = rows.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digits = F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry.cast("bigint")), 2, "0")))
+    numbers = ",".join(map(str, coded.codebooks.ravel().tolist()))
+    return rows.join(totals, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id",
+        F.array_join(digits, "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
