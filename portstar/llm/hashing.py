@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -113,3 +114,50 @@ def chunks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         stop = min(max(stop, start + 1), len(texts))
         yield batch.slice(start, stop - start)
         start = stop
+
+
+@dataclass
+class Places:
+    """Where the words of several texts lie.
+
+    ``data`` holds the folded bytes of all texts and one more; word i is
+    ``data[begin[i] : end[i]]``.  ``first`` counts words as in :class:`Words`.
+    """
+
+    data: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
+    first: np.ndarray
+
+    def hashes(self) -> np.ndarray:
+        """A hash of every word's bytes."""
+        size = len(self.data)
+        codes = (self.data.astype(np.uint64) + np.uint64(1)) * _power_table("up", size)[:size]
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes, dtype=np.uint64)])
+        return mix((sums[self.end] - sums[self.begin]) * _power_table("down", size)[self.begin])
+
+    def texts(self) -> np.ndarray:
+        """The number of the text that every word belongs to."""
+        return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
+
+
+def place_words(texts: pa.Array, separators: np.ndarray = _WHITE, fold: np.ndarray | None = None) -> Places:
+    """Find the words of every text as :func:`hash_words` does, and keep their places."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    starts = offsets - offsets[0]
+    size = int(starts[-1])
+    raw = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if size else np.zeros(0, np.uint8)
+    edge = np.zeros(size + 1, bool)
+    edge[starts] = True
+    letter = np.concatenate([[False], ~separators[raw], [False]])
+    begin = np.flatnonzero(letter[1:-1] & (edge[:-1] | ~letter[:-2]))
+    end = np.flatnonzero(letter[1:-1] & (edge[1:] | ~letter[2:])) + 1
+    folded = np.append(raw if fold is None else fold[raw], np.uint8(0))
+    return Places(folded, begin, end, np.searchsorted(begin, starts))
+
+
+def seed_of(value: object) -> np.uint64:
+    """A number for a value such as a language name, to keep hashes of different values apart."""
+    return np.uint64(int.from_bytes(blake2b(str(value).encode(), digest_size=8).digest(), "little"))

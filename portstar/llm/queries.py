@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portstar.llm import (
+    collocations,
     decontaminate,
     license_scan,
     near_duplicates,
@@ -151,3 +152,8 @@ def encode_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         "label_error",
         F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
     )
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most strongly bound phrases of every language."""
+    return collocations.find_collocations(_table(spark, data_dir, "documents"))
