@@ -20,7 +20,7 @@ from portstar.session import scratch_path
 
 COUNT_SCHEMA = "bucket int, n int"
 #: Buckets that a task gathers before it counts them.
-GATHERED = 4 << 20
+GATHERED = 2 << 20
 #: Bits of the smallest and of the largest set, as powers of two.
 SMALLEST, LARGEST = 15, 29
 #: Bits for each frequent bucket, so that few others fall on a set bit.
@@ -34,12 +34,12 @@ def count_buckets(buckets: Iterable[np.ndarray], most: int) -> Iterator[pa.Recor
     held, size = [], 0
 
     def counted() -> pa.RecordBatch:
-        values, counts = np.unique((np.concatenate(held) >> np.uint64(32)).astype(np.uint32), return_counts=True)
+        values, counts = np.unique(np.concatenate(held), return_counts=True)
         counts = np.minimum(counts, most).astype(np.int32)
         return pa.RecordBatch.from_arrays([pa.array(values.view(np.int32)), pa.array(counts)], ["bucket", "n"])
 
     for hashes in buckets:
-        held.append(hashes)
+        held.append((hashes >> np.uint64(32)).astype(np.uint32))
         size += len(hashes)
         if size >= GATHERED:
             yield counted()

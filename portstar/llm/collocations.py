@@ -45,7 +45,7 @@ _LOWER[65:91] += 32
 
 EDGE_SCHEMA = "lang string, phrase string, n bigint"
 #: Bytes of phrases that a task gathers before it counts them.
-GATHERED = 32 << 20
+GATHERED = 8 << 20
 
 
 def find_collocations(
@@ -158,7 +158,7 @@ def _edge_task(frequent: Broadcast, longest: int):
     """A task that counts, for every word, the longest phrase from there without a rare pair."""
 
     def count_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, numbers = [], 0, {}
         for languages, places, pairs, together in _placed(batches):
             linked = together
             linked[together] = frequent.value.holds(pairs[together])
@@ -170,14 +170,15 @@ def _edge_task(frequent: Broadcast, longest: int):
                 ahead[:-step] &= linked[step:]
                 ahead[-step:] = False
             phrases = _phrases(places, last)
-            language = languages.dictionary.take(pa.array(languages.indices.to_numpy()[places.texts()]))
-            held.append(pa.table({"lang": language, "phrase": phrases}))
+            number = np.array([numbers.setdefault(name, len(numbers)) for name in languages.dictionary.to_pylist()], np.int32)
+            number = number[languages.indices.to_numpy()]
+            held.append(pa.table({"lang": np.repeat(number, np.diff(places.first)), "phrase": phrases}))
             size += phrases.nbytes
             if size >= GATHERED:
-                yield from _counted(held)
+                yield from _counted(held, list(numbers))
                 held, size = [], 0
         if held:
-            yield from _counted(held)
+            yield from _counted(held, list(numbers))
 
     return count_edges
 
@@ -194,7 +195,8 @@ def _phrases(places: Places, last: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
-def _counted(held: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+def _counted(held: list[pa.Table], names: list[str]) -> Iterator[pa.RecordBatch]:
     counted = pa.concat_tables(held).group_by(["lang", "phrase"]).aggregate([([], "count_all")])
-    columns = [counted["lang"], counted["phrase"].cast(pa.string()), counted["count_all"]]
-    yield from pa.table(columns, names=["lang", "phrase", "n"]).to_batches(max_chunksize=100_000)
+    for part in counted.to_batches(max_chunksize=50_000):
+        columns = [pa.array(names).take(part["lang"]), part["phrase"].cast(pa.string()), part["count_all"]]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
