@@ -16,6 +16,7 @@ from portstar.llm import (
     personal_data,
     quality_model,
     quality_rules,
+    repeats,
     secret_scan,
     sentence_pieces,
     token_counts,
@@ -157,3 +158,9 @@ def encode_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 most strongly bound phrases of every language."""
     return collocations.find_collocations(_table(spark, data_dir, "documents"))
+
+
+def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, those in passages of earlier documents, and a digest of the rest."""
+    reduced = repeats.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return reduced.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
