@@ -48,6 +48,17 @@ def identity_key(
     )
 
 
+def run_key(df: DataFrame, name: str, start: int | Column = 0) -> DataFrame:
+    """Add distinct 64-bit keys from ``start`` on, without a sort or a shuffle.
+
+    The keys leave gaps: each task numbers its rows in a range of its own.  A
+    table loaded run by run takes one past its largest key as the next
+    ``start``, so later runs have larger keys.
+    """
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    return df.withColumn(name, (start_col + F.monotonically_increasing_id()).cast("bigint"))
+
+
 def row_id(df: DataFrame, name: str = "id") -> DataFrame:
     """Add a unique, non-consecutive 64-bit id (partition-dependent values)."""
     return df.withColumn(name, F.monotonically_increasing_id())

@@ -150,8 +150,14 @@ def clean_airports(raw: DataFrame) -> DataFrame:
     from ``geocode``, then keeps the smallest ident of each city.  Airports
     without a city therefore collapse into one ``'Nil'`` row.
     """
-    per_ident = dedupe_by_key(raw, ["ident"], [to_double("_c0"), "_c0"])
-    typed = per_ident.select(
+    typed = airport_attributes(dedupe_by_key(raw, ["ident"], [to_double("_c0"), "_c0"]))
+    return dedupe_by_key(typed, ["City"], ["ident"]).select(*schemas.CLEAN_AIRPORTS.fieldNames())
+
+
+def airport_attributes(raw: DataFrame, *carried: str) -> DataFrame:
+    """Register rows with sentinels filled, elevation as a number, and region state and city extracted."""
+    return raw.select(
+        *carried,
         "ident",
         "type",
         "name",
@@ -169,7 +175,6 @@ def clean_airports(raw: DataFrame) -> DataFrame:
         F.coalesce(to_int("elevation_ft"), F.lit(0)).alias("ElevationFt"),
         extract_keyed_value("geocode").alias("City"),
     )
-    return dedupe_by_key(typed, ["City"], ["ident"]).select(*schemas.CLEAN_AIRPORTS.fieldNames())
 
 
 # Demography columns: raw name -> output name, in output order.

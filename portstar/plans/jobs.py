@@ -17,7 +17,7 @@ from ..sources import schemas
 from ..storage import Warehouse
 from ..operators import quality
 from ..operators.tables import STAGING_TABLES, STAR_TABLES, create_tables, load_replace, read_table, spec
-from . import analytics, audits, checks, cleaning, graph, models, refresh, reports, sketches, star, temperature
+from . import analytics, as_of, audits, checks, cleaning, daily_runs, graph, models, refresh, reports, sketches, star, temperature
 from ..streaming import arrivals as streams
 from .context import Delivery
 
@@ -460,6 +460,50 @@ def cluster_star_tables(spark: SparkSession, data_dir: str, buckets: int | None
     return spark.table(f"fact_arrival_{suffix}").select(*star.FACT_COLUMNS)
 
 
+# -- dated deliveries ------------------------------------------------------------------
+
+def _daily_runs(spark: SparkSession, data_dir: str) -> daily_runs.DailyRuns:
+    """The landed daily deliveries and an empty fact to load them into."""
+    d = Delivery(spark, data_dir)
+    wh = _warehouse(spark, "daily-runs")
+    return daily_runs.DailyRuns(wh, daily_runs.land_deliveries(wh, d.feeds.arrivals_daily()), d.codes)
+
+
+def backfill_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every missed daily delivery on its own, in date order; return the fact."""
+    return _daily_runs(spark, data_dir).catch_up()
+
+
+def withdraw_bad_delivery(spark: SparkSession, data_dir: str, delivery_date: dt.date | None = None) -> DataFrame:
+    """Load all daily deliveries, then take one back (the largest by default); return the fact."""
+    runs = _daily_runs(spark, data_dir)
+    runs.catch_up()
+    return runs.withdraw(delivery_date or runs.largest_delivery())
+
+
+def dim_airport_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airport dimension with earlier attribute values and the days on which they held."""
+    d = Delivery(spark, data_dir)
+    versions = as_of.airport_versions(d.feeds.airports(), d.feeds.airports_later())
+    return _warehouse(spark, "airport-history").replace("dim_airport_history", versions)
+
+
+def arrivals_with_airport_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every arrival of the daily deliveries with its port's airport as described on the arrival day."""
+    return as_of.airports_as_of(backfill_daily_runs(spark, data_dir), dim_airport_history(spark, data_dir))
+
+
+def arrival_date_latest_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every arrival date with the latest temperature known by then."""
+    d = Delivery(spark, data_dir)
+    return as_of.latest_temperature(d.clean_arrivals, d.clean_temperature)
+
+
+def daily_visitors_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors present on each day, per destination state."""
+    return as_of.visitors_present(_clean(spark, data_dir))
+
+
 # -- checks on the star schema ---------------------------------------------------------
 
 def _star_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -32,22 +32,27 @@ def dim_tourist(clean: DataFrame) -> DataFrame:
     proving it.  ``visapost`` is declared by the table but never loaded, so
     it is NULL.
     """
-    return clean.select(
+    return clean.select(*traveller_columns())
+
+
+def traveller_columns() -> list[Column]:
+    """The traveller dimension's columns, from those of the clean arrivals."""
+    return [
         F.col("cicid").alias("Tourist_id"),
-        "gender",
+        F.col("gender"),
         F.col("i94birthyear").alias("birthyear"),
         F.col("i94citizenship").alias("citizenship"),
         F.col("i94resident").alias("resident"),
         F.col("i94age").alias("age"),
         F.col("occup").alias("occupation"),
-        "Visa",
-        "visatype",
+        F.col("Visa"),
+        F.col("visatype"),
         F.lit(None).cast("string").alias("visapost"),
         F.col("fltno").alias("flight_no"),
-        "airline",
+        F.col("airline"),
         F.col("insnum").alias("issuanceNum"),
         F.col("admnum").alias("admissionNum"),
-    )
+    ]
 
 
 def temperature_by_date(clean_temperature: DataFrame) -> DataFrame:
@@ -147,18 +152,23 @@ def fact_candidates(clean: DataFrame) -> DataFrame:
     The rows carry the record id, and clean arrivals hold one row per id,
     so they are distinct as projected.
     """
-    return clean.select(
+    return clean.select(*fact_columns())
+
+
+def fact_columns() -> list[Column]:
+    """The fact's columns but for ``arrive_id``, from those of the clean arrivals."""
+    return [
         F.col("cicid").alias("Tourist_id"),
         date_key("arrivedate").alias("arrivedate_id"),
         F.col("i94AddressTo").alias("AddressTo"),
         F.col("i94PortOfEntryCity").alias("portOfEntryCity"),
-        "departdate",
+        F.col("departdate"),
         F.col("entdepa").alias("arrivalFlag"),
         F.col("entdepd").alias("departureFlag"),
         F.col("entdepu").alias("updateFlag"),
         F.col("matflag").alias("matchFlag"),
         F.col("dtaddto").alias("admittedDate"),
-    )
+    ]
 
 
 def new_fact_rows(candidates: DataFrame, existing: DataFrame | None) -> DataFrame:

@@ -94,12 +94,18 @@ class Feeds:
     def arrivals_later(self) -> DataFrame:
         return self._read("arrival_feed_later", schemas.ARRIVAL_FEED)
 
+    def arrivals_daily(self) -> DataFrame:
+        return self._read("arrival_daily_feed", schemas.ARRIVAL_DAILY_FEED)
+
     def arrival_json(self) -> DataFrame:
         return self._read("arrival_json", schemas.ARRIVAL_JSON)
 
     def airports(self) -> DataFrame:
         return self._read("airport_feed", schemas.AIRPORT_FEED)
 
+    def airports_later(self) -> DataFrame:
+        return self._read("airport_feed_later", schemas.AIRPORT_FEED_LATER)
+
     def demography(self) -> DataFrame:
         return self._read("city_demography", schemas.CITY_DEMOGRAPHY)
 

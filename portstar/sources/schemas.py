@@ -43,6 +43,13 @@ ARRIVAL_FEED = _schema(
     "airline string, admnum double, fltno string, visatype string"
 )
 
+def _dated(feed: StructType) -> StructType:
+    """A feed delivered day by day: a row id and the delivery's date take the place of ``_c0``."""
+    return StructType([*_schema("row_id bigint, delivery_date date").fields, *feed.fields[1:]])
+
+
+ARRIVAL_DAILY_FEED = _dated(ARRIVAL_FEED)
+
 # The 16 text columns of the airport register.
 AIRPORT_FEED = _schema(
     "_c0 string, ident string, type string, name string, elevation_ft string, "
@@ -51,6 +58,8 @@ AIRPORT_FEED = _schema(
     "longitude_deg string, coordinate string, geocode string"
 )
 
+AIRPORT_FEED_LATER = _dated(AIRPORT_FEED)
+
 # City demography: one row per city and race group.
 CITY_DEMOGRAPHY = _schema(
     "city string, state string, median_age double, male_population int, "

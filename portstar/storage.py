@@ -55,6 +55,16 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write has finished, in name order.
+
+    One request to the file system answers for all of them.
+    """
+    fs, hpath = _hadoop_path(spark, f"{pattern}/{SUCCESS_MARKER}")
+    found = fs.globStatus(hpath)
+    return sorted(str(status.getPath().getParent().toString()) for status in found or [])
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, hpath = _hadoop_path(spark, path)
     fs.mkdirs(hpath)
@@ -113,6 +123,11 @@ class Warehouse:
         schema: StructType | None = None,
     ) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return it read back."""
+        self.write_version(name, df, partition_by)
+        return self.read(name, schema=schema)
+
+    def write_version(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+        """Write ``df`` as the new version of ``name``."""
         target = f"{self.path(name)}/{_new_version()}"
         if partition_by:
             df = rebalanced(df, partition_by)
@@ -120,7 +135,6 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        return self.read(name, schema=schema)
 
     def location(self, name: str) -> str | None:
         """Where ``name`` lives: its newest finished version, else its append folder."""
