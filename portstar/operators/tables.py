@@ -9,6 +9,7 @@ is written, so a rejected load leaves its target as it was.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..sources.schemas import schema_from_text
-from ..storage import Warehouse
+from ..storage import Warehouse, list_children, make_dirs, path_exists, touch
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,6 @@ STAGING_TABLES = [
         "arrivedate date, departdate date, i94birthyear int, i94age int, fltno string, airline string, "
         "visatype string, visapost string, dtadfile string, occup string, entdepa string, entdepd string, "
         "entdepu string, matflag string, dtaddto string, insnum string, admnum double",
-        cluster_by=("cicid",),
     ),
     _spec(
         "staging_airport",
@@ -166,11 +166,17 @@ def append_fill_target(df: DataFrame, target: TableSpec) -> DataFrame:
 def create_tables(warehouse: Warehouse, specs: Sequence[TableSpec]) -> DataFrame:
     """Create each missing table with no rows; leave existing tables alone.
 
-    Returns ``(table_name, created)``.
+    A table with ``cluster_by`` is created with that layout, which every later
+    load keeps.  Returns ``(table_name, created)``.
     """
     rows = []
     for s in specs:
-        created = warehouse.create_empty(s.name, s.schema)
+        if s.cluster_by:
+            created = not warehouse.exists(s.name)
+            if created:
+                _write_laid_out(warehouse, warehouse.spark.createDataFrame([], s.schema), s, warehouse.new_version(s.name))
+        else:
+            created = warehouse.create_empty(s.name, s.schema)
         rows.append((s.name, created))
     return warehouse.spark.createDataFrame(rows, "table_name string, created boolean")
 
@@ -179,21 +185,91 @@ def load_replace(warehouse: Warehouse, df: DataFrame, target: TableSpec) -> Data
     """Replace a table's contents with ``df`` (bound by name) and read it back.
 
     The new rows go to a new version; the old contents stay readable until
-    the write has finished.
+    the write has finished.  A table with ``cluster_by`` gets that layout.
     """
-    return warehouse.replace(target.name, insert_columns(df, target), schema=target.schema)
+    rows = insert_columns(df, target)
+    if not target.cluster_by:
+        return warehouse.replace(target.name, rows, schema=target.schema)
+    _write_laid_out(warehouse, rows, target, warehouse.new_version(target.name))
+    return read_table(warehouse, target)
 
 
 def load_append(warehouse: Warehouse, df: DataFrame, target: TableSpec) -> None:
     """Append ``df`` (bound by name, missing columns NULL) to an appendable table."""
     if not target.appendable:
         raise ValueError(f"{target.name} is replaced, not appended")
-    warehouse.append(target.name, append_fill_target(df, target))
+    add_rows(warehouse, df, target)
+
+
+def add_rows(warehouse: Warehouse, df: DataFrame, target: TableSpec) -> None:
+    """Add rows as new files that follow the table's layout; existing files stay."""
+    rows = append_fill_target(df, target)
+    location = warehouse.location(target.name)
+    if location is None and target.cluster_by:
+        location = warehouse.new_version(target.name)
+    if target.cluster_by and (not path_exists(warehouse.spark, location) or _buckets(warehouse, location)):
+        _write_laid_out(warehouse, rows, target, location)
+    else:
+        warehouse.append(target.name, rows)
 
 
 def read_table(warehouse: Warehouse, target: TableSpec) -> DataFrame:
     """The table's current rows, in the spec's column order."""
-    return warehouse.read(target.name, schema=target.schema).select(*target.columns)
+    return read_laid_out(warehouse, target).select(*target.columns)
+
+
+def read_laid_out(warehouse: Warehouse, target: TableSpec) -> DataFrame:
+    """As :func:`read_table`, with :data:`LAYOUT_KEY`: tables laid out alike join on it without a shuffle."""
+    location = warehouse.location(target.name)
+    buckets = _buckets(warehouse, location) if location and target.cluster_by else None
+    if buckets is None:
+        return warehouse.read(target.name, schema=target.schema)
+    return warehouse.spark.table(_declare(warehouse, target, location, buckets))
+
+
+#: Spark rewrites floating-point join keys, after which they no longer match the
+#: buckets.  So the buckets follow this hash of the declared columns.
+LAYOUT_KEY = "_layout_key"
+#: Marker file that records how many buckets a table has.
+BUCKETS = "_buckets-"
+
+
+def _buckets(warehouse: Warehouse, location: str) -> int | None:
+    """The number of buckets of the table at ``location``, None for one without a layout."""
+    marks = [name for name in list_children(warehouse.spark, location) if name.startswith(BUCKETS)]
+    return int(marks[0].removeprefix(BUCKETS)) if marks else None
+
+
+def _declare(warehouse: Warehouse, target: TableSpec, location: str, buckets: int) -> str:
+    """Tell the session's catalog how the files at ``location`` are laid out; return the table's name."""
+    table = f"{target.name}_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
+    if warehouse.spark.catalog.tableExists(table):
+        warehouse.spark.catalog.refreshTable(table)
+        return table
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in target.schema.fields)
+    columns += f", {LAYOUT_KEY} bigint"
+    ordered = f" SORTED BY ({', '.join(target.sort_by)})" if target.sort_by else ""
+    warehouse.spark.sql(
+        f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY ({LAYOUT_KEY}){ordered}"
+        f" INTO {buckets} BUCKETS LOCATION '{location}'"
+    )
+    return table
+
+
+def _write_laid_out(warehouse: Warehouse, rows: DataFrame, target: TableSpec, location: str) -> None:
+    """Add rows in the target's layout, one file for each bucket that gets rows.
+
+    A new table takes as many buckets as the session has shuffle partitions.
+    """
+    spark = warehouse.spark
+    buckets = _buckets(warehouse, location)
+    if buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        make_dirs(spark, location)
+        touch(spark, f"{location}/{BUCKETS}{buckets}")
+    table = _declare(warehouse, target, location, buckets)
+    keyed = rows.select(*target.columns, F.xxhash64(*target.cluster_by).alias(LAYOUT_KEY))
+    keyed.repartition(buckets, LAYOUT_KEY).write.insertInto(table)
 
 
 def write_clustered(
@@ -210,7 +286,8 @@ def write_clustered(
     Two tables bucketed on the same key with the same bucket count join
     without a shuffle of either side.
     """
-    writer = df.write.mode("overwrite").option("path", path).bucketBy(buckets, *bucket_by)
+    # One task for each bucket, instead of every task writing every bucket.
+    writer = df.repartition(buckets, *bucket_by).write.mode("overwrite").option("path", path).bucketBy(buckets, *bucket_by)
     if sort_by:
         writer = writer.sortBy(*sort_by)
     writer.saveAsTable(table)

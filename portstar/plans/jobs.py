@@ -16,7 +16,7 @@ from ..session import scratch_path
 from ..sources import schemas
 from ..storage import Warehouse
 from ..operators import quality
-from ..operators.tables import STAGING_TABLES, STAR_TABLES, create_tables, load_replace, read_table, spec
+from ..operators.tables import STAGING_TABLES, STAR_TABLES, create_tables, load_replace, read_laid_out, read_table, spec
 from . import analytics, as_of, audits, checks, cleaning, daily_runs, graph, models, refresh, reports, sketches, star, temperature
 from ..streaming import arrivals as streams
 from .context import Delivery
@@ -460,6 +460,28 @@ def cluster_star_tables(spark: SparkSession, data_dir: str, buckets: int | None
     return spark.table(f"fact_arrival_{suffix}").select(*star.FACT_COLUMNS)
 
 
+def keep_star_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load two deliveries into fact and traveller tables laid out by traveller, and join them as stored."""
+    d = Delivery(spark, data_dir)
+    wh = _warehouse(spark, "layout")
+    load_replace(wh, d.dim_tourist, spec("dim_tourist"))
+    refresh.load_fact(wh, d.clean_arrivals)
+    refresh.append_new_members(wh, "dim_tourist", star.dim_tourist(d.clean_arrivals_later), ["Tourist_id"])
+    refresh.load_fact(wh, d.clean_arrivals_later)
+    return star.join_by_layout(*[read_laid_out(wh, spec(n)) for n in ("fact_arrival", "dim_tourist")]).select(
+        "Tourist_id", "arrivedate_id", "departdate", "AddressTo", "portOfEntryCity", "gender", "birthyear", "age",
+        "citizenship", "resident", "Visa", "visatype", "airline",
+    )
+
+
+def arrival_detail_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide table of arrivals with traveller, date, state and airport, stored by arrival month."""
+    wh = _refreshed(spark, data_dir)
+    tables = [read_laid_out(wh, spec(n)) for n in ("fact_arrival", "dim_tourist", "dim_date", "dim_state", "dim_airport")]
+    details = star.arrival_details(*tables)
+    return wh.replace("arrival_detail_mart", details, ["year", "month"], details.schema).select(*star.DETAIL_COLUMNS)
+
+
 # -- dated deliveries ------------------------------------------------------------------
 
 def _daily_runs(spark: SparkSession, data_dir: str) -> daily_runs.DailyRuns:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality
-from ..operators.tables import STAGING_TABLES, STAR_TABLES, create_tables, load_append, load_replace, read_table, spec
+from ..operators.tables import STAGING_TABLES, STAR_TABLES, add_rows, create_tables, load_append, load_replace, read_table, spec
 from ..sources import schemas
 from ..sources.staging import stage
 from ..storage import Warehouse, path_exists, touch
@@ -36,7 +36,7 @@ STAR_ORDER = ["fact_arrival", "dim_tourist", "dim_state", "dim_airport", "dim_da
 def load_fact(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
     """Append the clean arrivals' fact rows whose key the fact lacks; return the fact."""
     fact_spec = spec("fact_arrival")
-    warehouse.create_empty(fact_spec.name, fact_spec.schema)
+    create_tables(warehouse, [fact_spec])
     existing = read_table(warehouse, fact_spec)
     load_append(warehouse, star.fact_arrival(clean, existing), fact_spec)
     return read_table(warehouse, fact_spec)
@@ -184,7 +184,7 @@ def append_new_members(warehouse: Warehouse, name: str, members: DataFrame, key:
     fresh = members.join(current.select(*key), cond, "left_anti").dropDuplicates(key)
     staged = warehouse.replace(f"{name}__additions", fresh.select(*target.columns))
     added = staged.count()
-    warehouse.append(name, staged)
+    add_rows(warehouse, staged, target)
     return before, added, before + added
 
 

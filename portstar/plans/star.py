@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import calendar_parts, date_key
 from ..operators.cleaning import dedupe_by_key
 from ..operators.keys import identity_key
+from ..operators.tables import LAYOUT_KEY, write_clustered
 
 FACT_COLUMNS = [
     "arrive_id", "Tourist_id", "arrivedate_id", "AddressTo", "portOfEntryCity", "departdate",
@@ -207,7 +208,47 @@ def write_clustered_pair(
     sorted by arrival date within each bucket, so date filters skip row
     groups by their statistics.
     """
-    from ..operators.tables import write_clustered
-
     write_clustered(spark, fact, f"fact_arrival_{suffix}", f"{root}/fact_arrival_clustered", ["Tourist_id"], buckets, ["arrivedate_id"])
     write_clustered(spark, tourist, f"dim_tourist_{suffix}", f"{root}/dim_tourist_clustered", ["Tourist_id"], buckets)
+
+
+DETAIL_COLUMNS = [
+    "Tourist_id", "arrivedate_id", "departdate", "AddressTo", "portOfEntryCity", "arrivalFlag", "departureFlag",
+    "updateFlag", "matchFlag", "admittedDate", "gender", "birthyear", "age", "citizenship", "resident", "Visa",
+    "visatype", "airline", "year", "month", "weekday", "AverageTemperature", "State", "MedianAge", "TotalPopulation",
+    "ForeignBorn", "airport_code", "airport_name", "airport_type", "ElevationFt",
+]
+
+
+def arrival_details(
+    fact: DataFrame, tourist: DataFrame, date: DataFrame, state: DataFrame, airport: DataFrame
+) -> DataFrame:
+    """Every fact row with the details that its four keys refer to, NULL where a key matches nothing.
+
+    The two large tables share their layout, so a merge join reads matching
+    buckets side by side.  The other three hold one row for each date, state or
+    port and follow without a hint.  Of several states with one code, the first
+    by name counts.
+    """
+    states = dedupe_by_key(state, ["AddressTo"], [F.col("State").asc_nulls_last()])
+    airports = airport.select(
+        "portOfEntryCity", "airport_code", F.col("name").alias("airport_name"), F.col("type").alias("airport_type"), "ElevationFt"
+    )
+    with_traveller = join_by_layout(fact, tourist)
+    joined = with_traveller.join(date, "arrivedate_id", "left").join(states, "AddressTo", "left")
+    return joined.join(airports, "portOfEntryCity", "left").select(*DETAIL_COLUMNS)
+
+
+def join_by_layout(fact: DataFrame, tourist: DataFrame) -> DataFrame:
+    """Fact rows with their travellers, joined where they lie.
+
+    Both tables carry the key of their layout.  Equal ids have equal keys; the
+    ids themselves are compared in a form that Spark does not add to the keys.
+    """
+    there = tourist.withColumnsRenamed({"Tourist_id": "_traveller", LAYOUT_KEY: "_there"})
+    same = (
+        (fact[LAYOUT_KEY] == there["_there"])
+        & ~(fact["Tourist_id"] < there["_traveller"])
+        & ~(fact["Tourist_id"] > there["_traveller"])
+    )
+    return fact.join(there.hint("merge"), same, "left").drop("_traveller", "_there", LAYOUT_KEY)

@@ -126,9 +126,13 @@ class Warehouse:
         self.write_version(name, df, partition_by)
         return self.read(name, schema=schema)
 
+    def new_version(self, name: str) -> str:
+        """Path for the next version of ``name``."""
+        return f"{self.path(name)}/{_new_version()}"
+
     def write_version(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Write ``df`` as the new version of ``name``."""
-        target = f"{self.path(name)}/{_new_version()}"
+        target = self.new_version(name)
         if partition_by:
             df = rebalanced(df, partition_by)
         writer = df.write.mode("errorifexists")
