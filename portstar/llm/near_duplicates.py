@@ -33,7 +33,7 @@ only equal each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -308,19 +308,25 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return members.join(several, "band", "left_semi").select("key", "label").distinct()
 
 
-def link_texts(bands: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def link_texts(
+    bands: DataFrame,
+    texts: DataFrame,
+    similarity: float = SIMILARITY,
+    shingle_sets: Callable[[DataFrame, DataFrame], DataFrame] = _shingle_sets,
+) -> DataFrame:
     """``key`` and ``label`` of every text linked with another one of its buckets.
 
-    ``bands`` has a ``key`` and its array ``bands``, ``texts`` a ``key`` and its ``text``.
+    ``bands`` has a ``key`` and its array ``bands``, ``texts`` a ``key`` and
+    its ``text``; ``shingle_sets`` picks the sets of some keys from ``texts``.
     """
     members = bands.select("key", F.explode("bands").alias("band"))
     pairs = _stored(_candidates(members), "candidates")
-    labels = connected(_verified(pairs, _shingle_sets(_ends_of(pairs), texts), similarity))
+    labels = connected(_verified(pairs, shingle_sets(_ends_of(pairs), texts), similarity))
 
     # The smallest and the largest key of a bucket have met all others.
     inner = members.join(_ends(members).where("size > 3"), "band").where("key <> low AND key <> high")
     left = _stored(_unsettled(_label_of(inner.select("band", "key"), labels)), "unsettled")
-    sets = _shingle_sets(left.select("key"), texts)
+    sets = shingle_sets(left.select("key"), texts)
     pairs = _stored(_rare_pairs(_stored(_prefixes(sets, left, similarity), "prefixes"), similarity), "candidates")
     links = _verified(pairs, sets, similarity)
     links = _label_of(_label_of(links, labels, "a", "label_a"), labels, "b", "label_b")

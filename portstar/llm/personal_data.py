@@ -37,6 +37,7 @@ from portstar.llm.text import (
     renamed_back,
     replace_matches,
     text_or_empty,
+    words,
 )
 from portstar.session import scratch_path
 
@@ -170,10 +171,39 @@ def _recurring(holders: DataFrame, min_contexts: int) -> DataFrame:
     often = held.groupBy("entity").agg(F.count("*").alias("texts")).where(F.col("texts") >= min_contexts)
     shared = held.join(often, "entity", "left_semi").groupBy("_hash").agg(F.collect_list("entity").alias("entities"))
     chosen = _stored(texts.drop("entities").join(shared, "_hash"), "recurring-identifiers")
-    classes = near_duplicates.find_classes(chosen, text="_text", doc_id="_hash").select(
-        F.col("doc_id").alias("_hash"), "class_id"
+    classes = _near_copies(chosen.select(F.col("_hash").alias("key"), "_text")).withColumnRenamed("key", "_hash")
+    return chosen.join(classes, "_hash", "left").select(
+        "_hash", "copies", F.coalesce("label", "_hash").alias("class_id"), "entities", _terms(F.col("_text")).alias("terms")
     )
-    return chosen.join(classes, "_hash").select("_hash", "copies", "class_id", "entities", _terms(F.col("_text")).alias("terms"))
+
+
+def _near_copies(texts: DataFrame) -> DataFrame:
+    """``key`` and ``label`` (equal for near copies) of every text that has one; ``texts`` hold ``key`` and ``_text``.
+
+    Signatures and shingles come from Spark's own functions.  The smallest
+    hash of the shingles under one seed fills one cell of a text's signature.
+    """
+    shingled = _stored(texts.select("key", _shingles(F.col("_text")).alias("shingles")), "identifier-shingles")
+    bands, rows = near_duplicates.BANDS, near_duplicates.ROWS
+    cells = [F.min(F.xxhash64("shingle", F.lit(i))).alias(f"cell_{i}") for i in range(bands * rows)]
+    signed = shingled.select("key", F.explode("shingles").alias("shingle")).groupBy("key").agg(*cells)
+    banded = [F.xxhash64(F.lit(b), *[f"cell_{b * rows + r}" for r in range(rows)]) for b in range(bands)]
+    return near_duplicates.link_texts(
+        _stored(signed.select("key", F.array(*banded).alias("bands")), "identifier-bands"),
+        shingled,
+        shingle_sets=lambda keys, sets: sets.join(keys, "key", "left_semi"),
+    )
+
+
+def _shingles(text: Column) -> Column:
+    """Hashes of the different runs of five words; a shorter text is one run, an empty one none."""
+    n = near_duplicates.SHINGLE
+
+    def runs(parts: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(parts) - n + 1, F.lit(1)))
+        return F.when(F.size(parts) > 0, F.array_distinct(F.transform(starts, lambda i: F.hash(F.slice(parts, i, n)))))
+
+    return F.coalesce(let(words(text, r"[ \t-\r]+"), runs), F.array().cast("array<int>"))
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
