@@ -19,10 +19,10 @@ from . import cleaning, star
 class Delivery:
     """Raw feeds, cleaned datasets and star tables of one folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet", codes_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.feeds = Feeds(spark, data_dir, fmt)
+        self.feeds = Feeds(spark, data_dir, fmt, codes_dir)
 
     @cached_property
     def codes(self) -> cleaning.CodeTables:

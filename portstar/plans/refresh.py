@@ -49,11 +49,23 @@ def star_row_counts(warehouse: Warehouse) -> DataFrame:
 
 
 class StarRefresh:
-    """One run of the refresh over one delivery folder into one warehouse."""
+    """One run of the refresh over one delivery folder into one warehouse.
 
-    def __init__(self, spark: SparkSession, data_dir: str, warehouse: Warehouse, run_id: str | None = None):
+    ``fmt`` is the form of the feeds, ``"parquet"`` or ``"csv"``; code tables
+    that lie elsewhere are found under ``codes_dir``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        warehouse: Warehouse,
+        run_id: str | None = None,
+        fmt: str = "parquet",
+        codes_dir: str | None = None,
+    ):
         self.spark = spark
-        self.delivery = Delivery(spark, data_dir)
+        self.delivery = Delivery(spark, data_dir, fmt, codes_dir)
         self.warehouse = warehouse
         self.run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
 

@@ -35,12 +35,15 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType, sep: str
 
     ``escape='"'`` makes doubled quotes inside quoted fields read as one
     quote, which is how the feeds quote text.  Spaces around values are
-    kept, because codes such as ``'CP '`` must not be trimmed.
+    kept, because codes such as ``'CP '`` must not be trimmed.  Quoted text may
+    hold line breaks, so Spark reads each file in one task: deliver large feeds
+    as several files.
     """
     return (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("escape", '"')
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
@@ -59,6 +62,7 @@ def read_csv_untyped(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.option("header", True)
         .option("escape", '"')
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("inferSchema", False)
@@ -78,15 +82,32 @@ class FeedPaths:
         return f"{self.root.rstrip('/')}/{name}{suffix}"
 
 
+#: CSV feeds whose separator is not a comma.
+SEPARATORS = {"city_demography": ";"}
+#: CSV feeds that name their columns in the header, all of them text.
+NAMED_BY_HEADER = {"airport_feed", "airport_feed_later"}
+
+
 class Feeds:
-    """Typed access to the raw feeds and code tables under one folder."""
+    """Typed access to the raw feeds and code tables under one folder.
+
+    With ``fmt="csv"`` every feed is read in its own CSV form.  Code tables
+    that do not come with the feeds lie under ``codes_root``, as Parquet.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", codes_root: str | None = None):
         self.spark = spark
         self.paths = FeedPaths(root, fmt)
+        self.codes = Feeds(spark, codes_root) if codes_root else self
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return read_typed(self.spark, self.paths.of(name), schema, self.paths.fmt)
+        path = self.paths.of(name)
+        if self.paths.fmt != "csv":
+            return read_typed(self.spark, path, schema, self.paths.fmt)
+        if name in NAMED_BY_HEADER:
+            named = read_csv_untyped(self.spark, path)
+            return named.select(*[named[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        return read_csv_typed(self.spark, path, schema, SEPARATORS.get(name, ","))
 
     def arrivals(self) -> DataFrame:
         return self._read("arrival_feed", schemas.ARRIVAL_FEED)
@@ -113,13 +134,13 @@ class Feeds:
         return self._read("state_temperature", schemas.STATE_TEMPERATURE)
 
     def country_codes(self) -> DataFrame:
-        return self._read("country_codes", schemas.NUMERIC_CODES)
+        return self.codes._read("country_codes", schemas.NUMERIC_CODES)
 
     def port_codes(self) -> DataFrame:
-        return self._read("port_codes", schemas.TEXT_CODES)
+        return self.codes._read("port_codes", schemas.TEXT_CODES)
 
     def mode_codes(self) -> DataFrame:
-        return self._read("mode_codes", schemas.NUMERIC_CODES)
+        return self.codes._read("mode_codes", schemas.NUMERIC_CODES)
 
     def visa_codes(self) -> DataFrame:
-        return self._read("visa_codes", schemas.NUMERIC_CODES)
+        return self.codes._read("visa_codes", schemas.NUMERIC_CODES)

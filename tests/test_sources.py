@@ -95,3 +95,14 @@ def test_dated_prefix():
 
 def test_staging_specs_cover_clean_columns():
     assert spec("staging_immigration").columns == schemas.STAGING_ARRIVAL_COLUMNS
+
+
+def test_any_text_and_number_survives_csv(spark, scratch):
+    """Rows made up of separators, quotes, white space and line breaks."""
+    texts = [' a"b ', '""', "a,b;c", "line\nbreak", "cr\rlf\r\n", "\\", '\\"', "\t", "#x", "ñ 日本", None, "NULL", "nan"]
+    rows = [(text, 0.1 + i / 3, i, text) for i, text in enumerate(texts)]
+    rows.append((None, None, None, None))
+    df = spark.createDataFrame(rows, "first string, x double, n int, last string")
+    for sep in ",;":
+        write_csv(df, f"{scratch}/any{ord(sep)}", sep)
+        assert _rows(read_csv_delimited(spark, f"{scratch}/any{ord(sep)}", df.schema, sep)) == _rows(df)
