@@ -606,6 +606,16 @@ def stream_rejected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_rejected_counts(spark, target)
 
 
+def stream_quarantine_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reviewable table of the raw rows set aside by validation, with their reasons."""
+    d = Delivery(spark, data_dir)
+    target = _stream_target(spark, "stream-quarantine")
+    streams.run_available(
+        streams.feed_stream(spark, f"{data_dir}/{FEED_FILE}"), streams.quarantine_handler(target, d.codes), target.checkpoint
+    )
+    return streams.read_quarantine(spark, target)
+
+
 def stream_upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a streamed second delivery into the fact loaded from the first."""
     d = Delivery(spark, data_dir)
