@@ -17,7 +17,7 @@ from ..sources import schemas
 from ..storage import Warehouse
 from ..operators import quality
 from ..operators.tables import STAGING_TABLES, STAR_TABLES, create_tables, load_replace, read_laid_out, read_table, spec
-from . import analytics, as_of, audits, checks, cleaning, daily_runs, graph, models, refresh, reports, sketches, star, temperature
+from . import analytics, as_of, audits, checks, cleaning, daily_runs, graph, models, profiles, refresh, reports, sketches, star, temperature
 from ..streaming import arrivals as streams
 from .context import Delivery
 
@@ -503,6 +503,14 @@ def withdraw_bad_delivery(spark: SparkSession, data_dir: str, delivery_date: dt.
     return runs.withdraw(delivery_date or runs.largest_delivery())
 
 
+def delivery_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A profile of every arrival column as of each daily delivery."""
+    wh = _warehouse(spark, "profiles")
+    landed = daily_runs.land_deliveries(wh, Delivery(spark, data_dir).feeds.arrivals_daily())
+    feed = spark.read.schema(schemas.ARRIVAL_DAILY_FEED).parquet(landed)
+    return profiles.update_profiles(wh, feed)
+
+
 def dim_airport_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport dimension with earlier attribute values and the days on which they held."""
     d = Delivery(spark, data_dir)
