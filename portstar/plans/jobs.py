@@ -511,6 +511,11 @@ def delivery_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.update_profiles(wh, feed)
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each daily delivery departs from all earlier ones, column by column."""
+    return profiles.delivery_drift(Delivery(spark, data_dir).feeds.arrivals_daily())
+
+
 def dim_airport_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport dimension with earlier attribute values and the days on which they held."""
     d = Delivery(spark, data_dir)

@@ -67,3 +67,30 @@ def update_profiles(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
         F.sum("null_count").over(so_far).alias("null_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).cast("double").alias("approx_distinct"),
     )
+
+
+DRIFT_COLUMNS = ["i94cit", "i94res", "i94port", "i94mode", "i94addr", "i94visa", "gender", "airline", "visatype"]
+
+
+def delivery_drift(feed: DataFrame) -> DataFrame:
+    """How far the values of each delivery depart from those of all earlier ones, column by column.
+
+    ``drift`` is half the sum of the differences between each value's share of
+    the delivery and its share of all earlier rows; NULL counts as a value.
+    Everything after the first count works on one row for each value and day.
+    """
+    kinds = {f.name: f for f in feed.schema.fields}
+    values = [F.struct(F.lit(c).alias("column_name"), _value(kinds[c]).alias("value")) for c in DRIFT_COLUMNS]
+    counts = feed.select(RUN_DATE, F.inline(F.array(*values))).groupBy(RUN_DATE, "column_name", "value").agg(F.count("*").alias("n"))
+    before = Window.orderBy(RUN_DATE).rowsBetween(Window.unboundedPreceding, -1)
+    # Every column has one value in every row, so the rows of a delivery are counted once.
+    sizes = feed.groupBy(RUN_DATE).agg(F.count("*").alias("delivered_rows")).withColumn("earlier_rows", F.sum("delivered_rows").over(before))
+    seen = Window.partitionBy("column_name", "value").orderBy(RUN_DATE).rowsBetween(Window.unboundedPreceding, -1)
+    known = counts.withColumn("earlier", F.coalesce(F.sum("n").over(seen), F.lit(0)))
+    shares = known.join(sizes.where(F.col("earlier_rows").isNotNull()), RUN_DATE)
+    here, there = F.col("n") / F.col("delivered_rows"), F.col("earlier") / F.col("earlier_rows")
+    return shares.groupBy(RUN_DATE, "column_name", "delivered_rows", "earlier_rows").agg(
+        F.sum(F.when(F.col("earlier") == 0, F.col("n")).otherwise(0)).alias("unseen_rows"),
+        # Values that the delivery lacks add their whole earlier share.
+        ((F.sum(F.abs(here - there)) + F.greatest(1 - F.sum(there), F.lit(0.0))) / 2).alias("drift"),
+    )

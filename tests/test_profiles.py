@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from portstar.operators.dated import RUN_DATE
@@ -28,3 +30,18 @@ def test_profiles_grow_and_stay_near_exact_counts(spark, odd):
             column = until[r.column_name]
             assert (r.row_count, r.null_count) == (len(until), column.isna().sum())
             assert abs(r.approx_distinct - column.nunique()) <= 0.1 * column.nunique()
+
+
+def test_drift_equals_shares_compared_value_by_value(spark, odd):
+    feed = Delivery(spark, odd).feeds.arrivals_daily()
+    rows = feed.select(RUN_DATE, *profiles.DRIFT_COLUMNS).collect()
+    days = sorted({r[RUN_DATE] for r in rows})
+    found = {(r[RUN_DATE], r.column_name): tuple(r)[2:] for r in profiles.delivery_drift(feed).collect()}
+    assert len(found) == (len(days) - 1) * len(profiles.DRIFT_COLUMNS)
+    for (day, column), (delivered, earlier, unseen, drift) in found.items():
+        now = Counter(r[column] for r in rows if r[RUN_DATE] == day)
+        past = Counter(r[column] for r in rows if r[RUN_DATE] < day)
+        assert (delivered, earlier) == (now.total(), past.total())
+        assert unseen == sum(n for value, n in now.items() if value not in past)
+        expected = sum(abs(now[v] / now.total() - past[v] / past.total()) for v in now | past) / 2
+        assert abs(drift - expected) < 1e-9
