@@ -5,7 +5,8 @@ item.  Where enough seeds of an item lie close together, the words around them
 are aligned with it (Smith-Waterman: a match scores 2, a different, missing or
 additional word -1).  The best local alignment, as a share of what the whole
 item would score, tells copies with edits from chance meetings.  An excerpt of
-a long item counts by its own length instead.
+a long item counts by its own length instead: it must score as much as 20 equal
+words and hold at least four more equal words than edits.
 
 No copy is lost before it is aligned.  With ``m`` matches and ``e`` edits, an
 alignment keeps at least ``m - e - 1`` seeds.  If it scores the share ``t`` of
@@ -17,8 +18,9 @@ Blocks are of bounded size and each is sent to all tasks in turn, so a large
 benchmark costs more passes and not more memory.
 
 Words are compared in lower case (Latin letters) without ASCII punctuation.  NULL texts
-count as empty.  Items of fewer than six words must share two seeds, since a single
-common pair would reach the threshold; items of fewer than three are not found.
+count as empty.  Items of three to five words must share two seeds, since a single
+common pair would reach the threshold.  Items of two words are found where both stand
+together, and items of one word where they are the whole text.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from pyspark.sql import functions as F
 
 from portstar.llm.hashing import Words, chunks, hash_words
 from portstar.llm.text import numbered, numbered_name, renamed_back, text_or_empty
+from portstar.session import scratch_path
 
 SEED_WORDS = 2
 #: Share of the best possible score from which on a passage counts as copied.
@@ -44,27 +47,40 @@ BLOCK_BYTES = 32 << 20
 #: Alignments computed together.
 ALIGNED_AT_ONCE = 512
 
-_FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[ord("A") : ord("Z") + 1] += 32
-#: In UTF-8, the second byte of accented Latin capitals differs from that of their small letters by 32.
-_FOLD[0x80:0x9F] += 32
+_SMALL = np.arange(256, dtype=np.uint8)
+_SMALL[ord("A") : ord("Z") + 1] += 32
+#: UTF-8 writes accented Latin letters as this byte and a second one, which is 32 less for capitals.
+_ACCENTED = 0xC3
 _SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
+def _small_letters(raw: np.ndarray) -> np.ndarray:
+    """The bytes of a text with Latin capitals as small letters; other scripts stay as they are."""
+    folded = _SMALL[raw]
+    second = np.flatnonzero(raw[:-1] == _ACCENTED) + 1
+    folded[second] += np.where(raw[second] < 0x9F, 32, 0).astype(np.uint8)
+    return folded
+
+
 def _words(texts: pa.Array) -> Words:
-    return hash_words(texts, _SEPARATORS, _FOLD)
+    return hash_words(texts, _SEPARATORS, _small_letters)
 
 
 def _grams(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text number and first word (within the text) of every run of seed length."""
+    """Hash, text number and first word (within the text) of every run of seed length.
+
+    A text of a single word is one shorter seed, which only another such text shares.
+    """
     lengths = np.diff(words.first)
-    counts = np.maximum(lengths - SEED_WORDS + 1, 0)
+    counts = np.maximum(lengths - SEED_WORDS + 1, np.minimum(lengths, 1))
     text = np.repeat(np.arange(len(counts)), counts)
     place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     start = words.first[text] + place
     out = np.zeros(len(start), np.uint64)
     for k in range(SEED_WORDS):
-        out = out * np.uint64(0x9E3779B97F4A7C15) + words.hashes[start + k]
+        inside = start + k < words.first[text + 1]
+        word = words.hashes[np.minimum(start + k, len(words.hashes) - 1)]
+        out = out * np.uint64(0x9E3779B97F4A7C15) + np.where(inside, word, np.uint64(0))
     return out, text, place
 
 
@@ -114,7 +130,7 @@ def alignment_scores(items: list[np.ndarray], passages: list[np.ndarray]) -> np.
 def _least_seeds(lengths: np.ndarray, threshold: float) -> np.ndarray:
     """Seeds that a copy of an item, or an excerpt that counts, keeps at least."""
     least = np.ceil((2 * threshold - 1) * np.minimum(lengths, EXCERPT_WORDS) - 1 - 1e-9)
-    return np.maximum(least, np.where(lengths < 6, 2, 1))
+    return np.maximum(least, np.where((lengths > SEED_WORDS) & (lengths < 6), 2, 1))
 
 
 def _meetings(items: Items, words: Words, threshold: float) -> np.ndarray:
@@ -152,7 +168,7 @@ def _align(items: Items, threshold: float) -> Callable[[Iterator[pa.RecordBatch]
 
     def holds_enough(own: np.ndarray, passage: np.ndarray) -> bool:
         """Whether as many of the item's words occur at all as an alignment that counts must match."""
-        return (own[:, None] == passage).any(axis=1).sum() >= min(threshold * len(own) - 1e-9, EXCERPT_WORDS)
+        return np.isin(own, passage).sum() >= min(threshold * len(own) - 1e-9, EXCERPT_WORDS)
 
     lengths = np.diff(items.words.first)
 
@@ -219,7 +235,10 @@ def drop_contaminated(
 ) -> DataFrame:
     """``documents`` without those that copy a test item."""
     copies = find_copies(documents, benchmark, threshold, text, doc_id)
-    rows = copies.select(F.xxhash64("doc_id", "key").alias("_row")).distinct()
+    # Spark knows the size of a stored table, and sends a small one to the documents instead of moving those.
+    path = scratch_path(documents.sparkSession, "benchmark-copies")
+    copies.select(F.xxhash64("doc_id", "key").alias("_row")).distinct().write.parquet(path)
+    rows = documents.sparkSession.read.parquet(path)
     own_text, own_id = (F.col(numbered_name(documents, name)) for name in (text, doc_id))
     keyed = numbered(documents).withColumn("_row", F.xxhash64(own_id, F.xxhash64(text_or_empty(own_text))))
     return renamed_back(keyed.join(rows, "_row", "left_anti"), documents)

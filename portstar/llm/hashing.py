@@ -6,7 +6,7 @@ every word's hash from two prefix sums, so no Python object is made per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 
@@ -75,11 +75,13 @@ class Words:
         return Words(out, first)
 
 
-def hash_words(texts: pa.Array, separators: np.ndarray = _WHITE, fold: np.ndarray | None = None) -> Words:
+def hash_words(
+    texts: pa.Array, separators: np.ndarray = _WHITE, fold: Callable[[np.ndarray], np.ndarray] | None = None
+) -> Words:
     """Hash the words of every text: runs of bytes that are not ``separators``.
 
-    ``fold`` maps each byte before hashing, for example to lower case.  NULL
-    counts as empty.
+    ``fold`` changes the bytes of all texts before hashing, for example to lower
+    case, and keeps their number.  NULL counts as empty.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
@@ -96,7 +98,7 @@ def hash_words(texts: pa.Array, separators: np.ndarray = _WHITE, fold: np.ndarra
     begins = letter & (edge[:-1] | np.concatenate([[True], ~letter[:-1]]))
     ends = letter & (np.concatenate([edge[1:-1], [True]]) | np.concatenate([~letter[1:], [True]]))
     begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    codes = (raw if fold is None else fold[raw]).astype(np.uint64) + np.uint64(1)
+    codes = (raw if fold is None else fold(raw)).astype(np.uint64) + np.uint64(1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * _power_table("up", size)[:size], dtype=np.uint64)])
     hashes = mix((sums[end] - sums[begin]) * _power_table("down", size)[begin])
     return Words(hashes, np.searchsorted(begin, starts))

@@ -242,6 +242,15 @@ def test_long_excerpts_of_an_item_are_found(spark):
     assert {r.doc_id: round(r.score, 3) for r in found.collect()} == {0: 0.55, 1: 0.03}
 
 
+def test_short_items_are_found_by_exact_match(spark):
+    benchmark = spark.createDataFrame([(1, "Quorb Vexil"), (2, "Yes."), (3, "あか しろ"), (4, "ÉTÉ bleu")], "item_id long, text string")
+    texts = [
+        "some text with quorb vexil, inside", "quorb and then vexil", "yes", "yes it is", "ぢか しろ", "あか しろ", "un été bleu", None, "",
+    ]
+    found = decontaminate.find_copies(table(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.score) for r in found} == {(0, 1, 1.0), (2, 2, 1.0), (5, 3, 1.0), (6, 4, 1.0)}
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(3, "http://a/ b", "<p>é\r\n\r\nWARC/1.1\r\n</p>"), (1, None, "same"), (2, "u", "same"), (4, "v", None), (5, "w", "")]
     table_ = spark.createDataFrame(pages, "page_id bigint, url string, html string")
