@@ -338,16 +338,18 @@ def sanitise(
     min_contexts: int = MIN_CONTEXTS,
     text: str = "text",
     doc_id: str = "doc_id",
+    first: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """``documents`` with identifiers replaced by their kind and disclosing terms generalised.
 
-    Same rows and columns; NULL texts stay NULL.
+    Same rows and columns; NULL texts stay NULL.  ``first`` changes each text before anything is replaced, for
+    example to remove secrets, whose digits could otherwise be taken for a card number and be left in part.
     """
     carried = numbered(documents)
     own_text, own_id = numbered_name(documents, text), numbered_name(documents, doc_id)
     joined = _with_terms(carried, disclosure, min_contexts, own_text, own_id)
     # Identifiers go first: a term inside an address would break the pattern that finds it.
-    cleaned = F.col("_text")
+    cleaned = F.col("_text") if first is None else first(F.col("_text"))
     for identifier in (*IDENTIFIERS, *GROUPED):
         cleaned = let(cleaned, _replacement(identifier))
     cleaned = F.when(F.col("_terms").isNotNull(), let(cleaned, _generalised)).otherwise(cleaned)

@@ -5,7 +5,9 @@ stop words), the measures become ratios, and every row of the threshold table
 becomes one comparison in the same projection.  No rows are shuffled and no
 user functions run, so the cost is one scan whatever the number of rules.
 
-NULL texts count as empty.  Texts without words fail the length rule.
+NULL texts count as empty.  Texts without words fail the length rule.  The
+stop-word rule holds only for documents in a language whose stop words are
+known; it is skipped for all others, and for those without a language.
 """
 
 from __future__ import annotations
@@ -22,7 +24,9 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
-#: Frequent function words of English, French, German and Spanish.
+#: Languages whose frequent function words are listed below, in the same order.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
+#: They count together, since texts often quote another of these languages.
 STOP_WORDS = (
     "the of and to in a is that it for on with as was be by are at from or an this not "
     "de la le les et des en un une du que est pour dans qui par au sur pas avec "
@@ -103,19 +107,27 @@ def _measures(text: Column, tokens: Column) -> dict[str, Column]:
     }
 
 
-def _ratios(measured: Column) -> dict[str, Column]:
+def _language(documents: DataFrame, language: str | None) -> Column:
+    """The first part of the language code (``en`` of ``en-GB``) in small letters; NULL without such a column."""
+    if language not in documents.columns:
+        return F.lit(None).cast("string")
+    return F.regexp_extract(F.lower(F.col(language).cast("string")), "^[a-z]*", 0)
+
+
+def _ratios(measured: Column, language: Column) -> dict[str, Column]:
+    """The ratios that rules judge; NULL where a ratio says nothing about the document."""
     per_word = F.greatest(measured["n_words"], F.lit(1))
     lines = measured["line_counts"]
     return {
         "mean_word_length": measured["word_chars"] / per_word,
         "symbol_ratio": measured["n_symbols"] / per_word,
-        "stop_word_ratio": measured["n_stop_words"] / per_word,
+        "stop_word_ratio": F.when(language.isin(*STOP_WORD_LANGUAGES), measured["n_stop_words"] / per_word),
         "duplicate_line_ratio": lines["repeated"] / F.greatest(lines["lines"], F.lit(1)),
     }
 
 
 def compile_rules(rules: tuple[Rule, ...], ratios: dict[str, Column]) -> Column:
-    """Array of the names of the rules that a document breaks."""
+    """Array of the names of the rules that a document breaks; no rule is broken by a NULL ratio."""
     broken = [F.when(~ratios[r.ratio].between(r.low, r.high), F.lit(r.name)) for r in rules]
     return F.array_compact(F.array(*broken))
 
@@ -139,7 +151,11 @@ def _base_failed(measured: Column) -> Column:
 
 
 def apply_rules(
-    documents: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", doc_id: str = "doc_id"
+    documents: DataFrame,
+    rules: tuple[Rule, ...] = RULES,
+    text: str = "text",
+    doc_id: str = "doc_id",
+    language: str | None = "lang",
 ) -> DataFrame:
     """Measure every document and judge it.
 
@@ -148,8 +164,15 @@ def apply_rules(
     per input row, repeated rows included.
     """
     measured = F.col("measured")
-    judged = documents.select(F.col(doc_id).alias("doc_id"), _measured(F.col(text)).alias("measured")).withColumns(
-        {"base_failed": _base_failed(measured), "broken_rules": compile_rules(rules, _ratios(measured))}
+    judged = documents.select(
+        F.col(doc_id).alias("doc_id"),
+        _measured(F.col(text)).alias("measured"),
+        _language(documents, language).alias("language"),
+    ).withColumns(
+        {
+            "base_failed": _base_failed(measured),
+            "broken_rules": compile_rules(rules, _ratios(measured, F.col("language"))),
+        }
     )
     return judged.select(
         "doc_id",
@@ -164,10 +187,13 @@ def apply_rules(
     )
 
 
-def drop_rejected(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
+def drop_rejected(
+    documents: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", language: str | None = "lang"
+) -> DataFrame:
     """``documents`` without those that the rules reject."""
     # The verdict is one expression: a filter over derived columns would measure each text many times.
+    spoken = _language(documents, language)
     kept = let(
-        _measured(F.col(text)), lambda m: ~_base_failed(m) & (F.size(compile_rules(rules, _ratios(m))) == 0)
+        _measured(F.col(text)), lambda m: ~_base_failed(m) & (F.size(compile_rules(rules, _ratios(m, spoken))) == 0)
     )
     return documents.where(kept)

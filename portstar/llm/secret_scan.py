@@ -19,11 +19,12 @@ empty.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portstar.llm.text import find_spans, let, text_or_empty
+from portstar.llm.text import find_spans, let, replace_matches, text_or_empty
 
 ASSIGNMENT = (
     r"(?i:(password|passwd|secret|token|api_?key))[\"']?\x20*+[:=]\x20*+[\"']?([A-Za-z0-9+/_.=-]++)"
@@ -49,17 +50,31 @@ def _value(match: Column) -> Column:
     return F.regexp_extract(match, ASSIGNMENT, 2)
 
 
+#: Kind, pattern, and what a match must fulfil besides.
+KNOWN_FORMATS = (
+    ("assign", ASSIGNMENT, lambda m: F.length(_value(m)) >= MIN_SECRET),
+    ("access", ACCESS_KEY, lambda m: F.lit(True)),
+    ("hex", HEXADECIMAL, lambda m: F.lit(True)),
+)
+
+
 def known_secrets(text: Column) -> Column:
     """Spans of the known formats, by start, then assignments before access keys before hexadecimal."""
-    kinds = (
-        ("assign", ASSIGNMENT, lambda m: F.length(_value(m)) >= MIN_SECRET),
-        ("access", ACCESS_KEY, lambda m: F.lit(True)),
-        ("hex", HEXADECIMAL, lambda m: F.lit(True)),
-    )
-    found = F.concat(*[find_spans(text, kind, pattern, keep) for kind, pattern, keep in kinds])
+    found = F.concat(*[find_spans(text, kind, pattern, keep) for kind, pattern, keep in KNOWN_FORMATS])
     return _by_start(found)
 
 
+def without_known_secrets(text: Column) -> Column:
+    """``text`` with every secret of a known format replaced by ``[SECRET]``, the name it is assigned to included."""
+    for _, pattern, keep in KNOWN_FORMATS:
+        text = let(text, _replacement(pattern, keep))
+    return text
+
+
+def _replacement(pattern: str, keep: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    return lambda value: replace_matches(value, pattern, keep, "[SECRET]")
+
+
 def _by_start(spans: Column) -> Column:
     """``spans`` sorted by start; those that begin together keep their order."""
     keyed = F.transform(spans, lambda s, i: F.struct(s["start"].alias("start"), i.alias("i"), s.alias("span")))
