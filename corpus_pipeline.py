@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portstar.llm import decontaminate, near_duplicates, personal_data, quality_rules, sentence_pieces
+from portstar.llm import decontaminate, near_duplicates, personal_data, quality_rules, secret_scan, sentence_pieces
 from portstar.session import scratch_path
 
 
@@ -30,8 +30,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with personal data replaced by its kind."""
-    return personal_data.sanitise(docs)
+    """All documents, with personal data and known secrets replaced by their kind."""
+    return personal_data.sanitise(docs, first=secret_scan.without_known_secrets)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
