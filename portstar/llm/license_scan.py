@@ -10,10 +10,12 @@ join:
 2. a block can only reach containment ``t`` of a template with ``n`` words if
    it holds one of the ``n - ceil(t * n) + 1`` rarest (the prefix), so blocks
    meet templates only on those words;
-3. a block with fewer than ``ceil(t * n)`` different words cannot reach it
-   either (length), nor can one whose first shared word stands too late in the
-   template's order (position);
-4. what remains is counted exactly.
+3. a block with fewer than ``ceil(t * n)`` different template words cannot reach
+   it either (length), nor can one that holds too few words from the shared
+   one on in that order (position);
+4. what remains is counted exactly;
+5. notices of different licenses share most of their words, so the words that
+   name the license must also stand together in the block.
 
 The templates are a short table, so their side of the join is broadcast and
 the documents are never shuffled by word.  NULL texts count as empty.
@@ -96,6 +98,20 @@ TEMPLATES = {
     )
 }
 
+#: Words that name the license of a notice and must stand together in it.
+NAMES = {
+    "apache-2.0": "apache license",
+    "mit-notice": "mit license",
+    "gpl-3.0": "gnu general public license version 3",
+    "gpl-2.0": "gnu general public license version 2",
+    "cc-by-4.0": "cc by 4",
+    "cc-by-sa-4.0": "cc by sa",
+    "cc-by-nc-4.0": "cc by nc",
+    "cc-by-nd-4.0": "cc by nd",
+    "bsd-3-clause": "bsd style license",
+    "mpl-2.0": "mozilla public license",
+}
+
 #: More templates than this belong in a table of their own and a shuffled join.
 MAX_TEMPLATES = 10_000
 
@@ -149,7 +165,9 @@ def word_frequencies(documents: DataFrame, vocabulary: list[str], text: str = "t
     return {w: 0 for w in vocabulary} | {row["word"]: row["count"] for row in counts}
 
 
-def template_table(spark, templates: dict[str, str], frequencies: dict[str, int], threshold: float) -> DataFrame:
+def template_table(
+    spark, templates: dict[str, str], names: dict[str, str], frequencies: dict[str, int], threshold: float
+) -> DataFrame:
     """One row per template and prefix word, with the filters' bounds."""
     if len(templates) > MAX_TEMPLATES:
         raise ValueError(f"at most {MAX_TEMPLATES} templates can be broadcast")
@@ -157,11 +175,9 @@ def template_table(spark, templates: dict[str, str], frequencies: dict[str, int]
     for label, notice in templates.items():
         ordered = sorted(set(_split(notice)), key=lambda w: (frequencies.get(w, 0), w))
         least = math.ceil(threshold * len(ordered) - 1e-9)
-        for position, word in enumerate(ordered[: len(ordered) - least + 1]):
-            rows.append((word, label, ordered, position, least))
-    return spark.createDataFrame(
-        rows, "prefix_word string, label string, template array<string>, position int, least int"
-    )
+        name = " ".join(_split(names.get(label, "")))
+        rows += [(word, label, name, ordered, least) for word in ordered[: len(ordered) - least + 1]]
+    return spark.createDataFrame(rows, "prefix_word string, label string, name string, template array<string>, least int")
 
 
 def _split(notice: str) -> list[str]:
@@ -169,27 +185,35 @@ def _split(notice: str) -> list[str]:
     return kept.split()
 
 
+def _spaced(tokens: Column) -> Column:
+    """The words between single spaces, with one at either end."""
+    return F.concat(F.lit(" "), F.array_join(tokens, " "), F.lit(" "))
+
+
 def find_notices(
     documents: DataFrame,
     templates: dict[str, str],
     threshold: float = THRESHOLD,
     text: str = "text",
     carry: tuple[str, ...] = ("doc_id",),
+    names: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Every paragraph that contains a template to at least ``threshold``.
+    """Every paragraph that contains a template to at least ``threshold``, and its license's name if ``names`` has one.
 
     Returns the ``carry`` columns, ``block`` (from 0), ``label``, ``containment``,
     ``shared_words`` and the words themselves (``matched``).
     """
     spark = documents.sparkSession
     vocabulary = sorted({w for notice in templates.values() for w in _split(notice)})
-    table = template_table(spark, templates, word_frequencies(documents, vocabulary, text), threshold)
+    frequencies = word_frequencies(documents, vocabulary, text)
+    table = template_table(spark, templates, names or {}, frequencies, threshold)
+    rarest_first = F.array(*[F.lit(w) for w in sorted(vocabulary, key=lambda w: (frequencies[w], w))])
     prefixes = sorted({row["prefix_word"] for row in table.select("prefix_word").distinct().collect()})
     known = F.array(*[F.lit(word) for word in prefixes])
     blocks = (
         documents.where(F.arrays_overlap(license_words(F.col(text)), known))
         .select(*carry, F.posexplode(F.split(text_or_empty(F.col(text)), PARAGRAPH)).alias("block", "_paragraph"))
-        .withColumn("_block", F.array_distinct(license_words(F.col("_paragraph"))))
+        .withColumn("_block", F.array_intersect(rarest_first, license_words(F.col("_paragraph"))))
         .where(F.arrays_overlap("_block", known))
     )
     matched = F.array_intersect("template", "_block")
@@ -197,11 +221,12 @@ def find_notices(
         blocks.withColumn("prefix_word", F.explode(F.array_intersect("_block", known)))
         .join(F.broadcast(table), "prefix_word")
         .where(F.size("_block") >= F.col("least"))
-        .where(F.size("template") - F.col("position") >= F.col("least"))
+        .where(F.size("_block") - F.array_position("_block", F.col("prefix_word")) + 1 >= F.col("least"))
         .withColumn("_shared", F.size(matched))
         .where(F.col("_shared") >= F.col("least"))
         # A block meets a template once for each prefix word they share: keep the rarest.
         .where(F.col("prefix_word") == F.get(matched, F.lit(0)))
+        .where((F.col("name") == "") | F.contains(_spaced(license_words(F.col("_paragraph"))), _spaced(F.array("name"))))
     )
     containment = F.col("_shared") / F.size("template")
     return pairs.select(
@@ -216,6 +241,7 @@ def scan_licenses(
     threshold: float = THRESHOLD,
     text: str = "text",
     doc_id: str = "doc_id",
+    names: dict[str, str] = NAMES,
 ) -> DataFrame:
     """License phrases and notices of every document, one row per input row.
 
@@ -236,7 +262,7 @@ def scan_licenses(
         )
 
     notices = (
-        find_notices(keyed, templates, threshold, "_text", ("doc_id", "_text_hash"))
+        find_notices(keyed, templates, threshold, "_text", ("doc_id", "_text_hash"), names)
         .groupBy("doc_id", "_text_hash", "block")
         .agg(F.collect_list(F.struct(rank.alias("rank"), "matched")).alias("_found"))
         .select("doc_id", "_text_hash", F.explode(F.filter("_found", stands)).alias("_notice"))
