@@ -46,6 +46,8 @@ EXCERPT_WORDS = 20
 BLOCK_BYTES = 32 << 20
 #: Alignments computed together.
 ALIGNED_AT_ONCE = 512
+#: Pairs of words up to which comparing all of an item and a passage is faster than sorting them.
+COMPARED_AT_ONCE = 1 << 16
 
 _SMALL = np.arange(256, dtype=np.uint8)
 _SMALL[ord("A") : ord("Z") + 1] += 32
@@ -77,10 +79,11 @@ def _grams(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     start = words.first[text] + place
     out = np.zeros(len(start), np.uint64)
+    hashes = np.append(words.hashes, np.uint64(0))
     for k in range(SEED_WORDS):
-        inside = start + k < words.first[text + 1]
-        word = words.hashes[np.minimum(start + k, len(words.hashes) - 1)]
-        out = out * np.uint64(0x9E3779B97F4A7C15) + np.where(inside, word, np.uint64(0))
+        out = out * np.uint64(0x9E3779B97F4A7C15) + hashes[start + k]
+    alone = lengths == 1
+    out[(np.cumsum(counts) - counts)[alone]] = words.hashes[words.first[:-1][alone]]
     return out, text, place
 
 
@@ -168,7 +171,9 @@ def _align(items: Items, threshold: float) -> Callable[[Iterator[pa.RecordBatch]
 
     def holds_enough(own: np.ndarray, passage: np.ndarray) -> bool:
         """Whether as many of the item's words occur at all as an alignment that counts must match."""
-        return np.isin(own, passage).sum() >= min(threshold * len(own) - 1e-9, EXCERPT_WORDS)
+        small = len(own) * len(passage) <= COMPARED_AT_ONCE
+        held = (own[:, None] == passage).any(axis=1) if small else np.isin(own, passage)
+        return held.sum() >= min(threshold * len(own) - 1e-9, EXCERPT_WORDS)
 
     lengths = np.diff(items.words.first)
 
