@@ -130,7 +130,7 @@ class DailyRuns:
         gone = table.read().where(F.col(RUN_DATE) == F.lit(day))
         later = self.cleaned.read().where((F.col(RUN_DATE) > F.lit(day)) & ~F.col(RUN_DATE).isin(table.withdrawn()))
         held = later.select(*columns, RUN_DATE)
-        return dedupe_by_key(held.join(gone.select(*key), _same(held, gone, key), "left_semi"), key, [RUN_DATE])
+        return dedupe_by_key(held.join(_spread(gone, key), _same(held, gone, key), "left_semi"), key, [RUN_DATE])
 
 
 def _numbered(rows: DataFrame, fact: DataFrame) -> DataFrame:
@@ -146,4 +146,13 @@ def _same(left: DataFrame, right: DataFrame, key: list[str]) -> Column:
 
 def _missing(rows: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
     """The rows whose key ``table`` lacks."""
-    return rows.join(table.select(*key), _same(rows, table, key), "left_anti")
+    return rows.join(_spread(table, key), _same(rows, table, key), "left_anti")
+
+
+def _spread(table: DataFrame, key: list[str]) -> DataFrame:
+    """The keys of ``table``, dealt out over the tasks of a join.
+
+    Keys take little room in their files but much in memory, so Spark would take
+    those of a long history for small and send them all to every task.
+    """
+    return table.select(*key).hint("merge")
