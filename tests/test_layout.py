@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from portstar.operators.tables import load_replace, read_table, spec
+from portstar.operators.cleaning import gather_first_by_unique_order
+from portstar.operators.tables import create_tables, layout_bucket, load_replace, read_table, spec
 from portstar.plans import jobs, refresh, star
 from portstar.plans.context import Delivery
 from portstar.session import scratch_path
@@ -43,6 +44,42 @@ def test_appends_leave_files_alone_and_sort_by_date(spark, odd):
     assert 0 < replaced.count() < after.count()
 
 
+def test_clean_arrivals_move_once_to_their_month(spark, odd):
+    d = Delivery(spark, odd)
+    gathered = d.clean_arrivals_by_month
+    plan = gathered._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" not in plan and "rebalance" not in plan.lower()
+    assert sorted(map(str, gathered.collect())) == sorted(map(str, d.clean_arrivals.collect()))
+
+
+def test_the_first_row_of_each_key_survives_the_gathering(spark):
+    rows = spark.createDataFrame(
+        [(1.0, "a", 1), (5.0, "b", 1), (3.0, "b", 2), (4.0, None, 1), (2.0, None, None), (None, "c", 1)],
+        "n double, k string, month int",
+    )
+    kept = gather_first_by_unique_order(rows.withColumn("text", F.lit("x")), rows, ["k"], "n", ["month"])
+    assert set(map(tuple, kept.collect())) == {
+        (1.0, "a", 1, "x"), (3.0, "b", 2, "x"), (2.0, None, None, "x"),
+    }
+
+
+def test_new_fact_rows_lie_in_the_buckets_of_their_table(spark, odd):
+    wh = Warehouse(spark, scratch_path(spark, "test-buckets"))
+    target = spec("fact_arrival")
+    create_tables(wh, [target])
+    bucket = layout_bucket(wh, target)
+    rows = star.fact_arrival(Delivery(spark, odd).clean_arrivals, None, bucket)
+    tasks = rows.select(bucket.alias("bucket"), F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(tasks) == len({r.bucket for r in tasks}) > 1
+    written = refresh.load_fact(wh, Delivery(spark, odd).clean_arrivals)
+    found = written.select(bucket.alias("bucket"), F.input_file_name().alias("file")).distinct().collect()
+    # The number after the last underscore of a file's name is its bucket; each has one file.
+    assert len(found) == len({r.bucket for r in found})
+    assert all(int(r.file.rsplit("_", 1)[1].split(".")[0]) == r.bucket for r in found)
+    ids = sorted(r.arrive_id for r in written.collect())
+    assert ids == list(range(len(ids)))
+
+
 def test_details_match_each_key_alone(spark, odd):
     wh = jobs._refreshed(spark, odd)
     tables = {n: read_table(wh, spec(n)).collect() for n in refresh.STAR_ORDER}
