@@ -70,10 +70,16 @@ class DailyRuns:
         self._add_travellers(day)
         self._add_arrivals(day)
 
+    def clean_delivery(self, day: dt.date) -> DataFrame:
+        """The clean arrivals of one delivery.
+
+        They are gathered rather than joined with a list of their first rows,
+        which Spark would fetch to the driver anew for every day of a backlog.
+        """
+        return cleaning.clean_arrivals_by_month(self.delivery(day).withColumnRenamed("row_id", "_c0"), self.codes)
+
     def _clean(self, day: dt.date) -> None:
-        self.cleaned.add(
-            day, lambda: cleaning.clean_arrivals(self.delivery(day).withColumnRenamed("row_id", "_c0"), self.codes)
-        )
+        self.cleaned.add(day, lambda: self.clean_delivery(day))
 
     def _add_travellers(self, day: dt.date) -> None:
         self.travellers.add(

@@ -99,6 +99,11 @@ def test_a_run_reads_its_own_delivery_only(spark, delivery, feed):
     assert files and all(f"{RUN_DATE}={DAYS[1]}" in name for name in files)
 
 
+def test_cleaning_a_delivery_sends_no_list_of_its_records(spark, delivery, feed):
+    plan = _runs(spark, delivery, feed).clean_delivery(DAYS[1])._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" not in plan
+
+
 def test_withdrawals_equal_a_backfill_without_those_deliveries(spark, delivery, feed):
     runs = _runs(spark, delivery, feed)
     runs.catch_up()
