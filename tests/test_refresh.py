@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from portstar.operators.tables import read_table, spec
 from portstar.plans import jobs, refresh, star
 from portstar.plans.context import Delivery
-from portstar.session import scratch_path
-from portstar.storage import Warehouse
+from portstar.session import checkpoint_root, scratch_path
+from portstar.storage import Warehouse, list_children
 
 
 def _report(df):
@@ -31,6 +31,14 @@ def test_rerun_after_stop_equals_single_run(spark, sf001):
     assert _report(jobs.rerun_after_stop(spark, sf001)) == _report(jobs.daily_star_refresh(spark, sf001))
 
 
+def test_quarantine_stores_no_copy_of_the_raw_feed(spark, sf001):
+    root = checkpoint_root(spark)
+    before = set(list_children(spark, root))
+    jobs.quarantine_bad_arrivals(spark, sf001)
+    made = [name for name in list_children(spark, root) if name.startswith("quarantine-") and name not in before]
+    assert [list_children(spark, f"{root}/{name}") for name in made] == [["clean_arrivals", "quarantined_arrivals"]]
+
+
 def test_star_has_unique_keys_and_no_orphans(spark, sf001):
     rows = {(r.table_name, r.check): r.value for r in jobs.star_quality_report(spark, sf001).collect()}
     assert all(v == 0 for (t, c), v in rows.items() if c == "duplicate_keys" or c.startswith("orphans:"))
