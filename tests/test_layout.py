@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from portstar.operators.cleaning import gather_first_by_unique_order
 from portstar.operators.tables import create_tables, layout_bucket, load_replace, read_table, spec
-from portstar.plans import jobs, refresh, star
+from portstar.plans import cleaning, jobs, refresh, star
 from portstar.plans.context import Delivery
 from portstar.session import scratch_path
 from portstar.storage import Warehouse
@@ -52,6 +53,24 @@ def test_clean_arrivals_move_once_to_their_month(spark, odd):
     assert sorted(map(str, gathered.collect())) == sorted(map(str, d.clean_arrivals.collect()))
 
 
+def test_clean_arrivals_move_with_codes_instead_of_labels(spark, odd):
+    plan = Delivery(spark, odd).clean_arrivals_by_month._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    moved = next(i for i, line in enumerate(plan) if "RepartitionByExpression" in line)
+    below = next((i for i in range(moved + 1, len(plan)) if depth[i] <= depth[moved]), len(plan))
+    assert below > moved + 10
+    assert not [line for line in plan[moved:below] if "i94citizenship" in line or "i94resident" in line or "_port_label" in line]
+
+
+def test_an_unknown_code_on_a_repeated_record_fails_the_cleaning(spark, odd):
+    d = Delivery(spark, odd)
+    raw = d.feeds.arrivals().where("i94mode = 1 and i94bir >= 0 and cicid is not null").orderBy("_c0").limit(1)
+    # A second row of the record, with a port code made up for this test.
+    copy = raw.withColumn("_c0", F.col("_c0") + 1e9).withColumn("i94port", F.lit("?!?"))
+    with pytest.raises(Exception, match=r"unknown code in i94port: \?!\?"):
+        cleaning.clean_arrivals_by_month(raw.unionByName(copy), d.codes).collect()
+
+
 def test_the_first_row_of_each_key_survives_the_gathering(spark):
     rows = spark.createDataFrame(
         [(1.0, "a", 1), (5.0, "b", 1), (3.0, "b", 2), (4.0, None, 1), (2.0, None, None), (None, "c", 1)],
