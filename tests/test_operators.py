@@ -41,6 +41,17 @@ def test_dedupe_keeps_first_by_order(spark):
     assert got == [(1, "a"), (2, "c")]
 
 
+def test_code_lists_are_sent_under_whole_numbers(spark):
+    rows = spark.createDataFrame([(-0.0, "a "), (7.0, "a"), (7.5, None), (None, "b")], "m double, p string")
+    numbers = spark.createDataFrame([(0, "zero"), (7, "seven")], "code int, label string")
+    texts = spark.createDataFrame([("a", "A"), ("b", "B")], "code string, label string")
+    decoded = decode_codes(decode_codes(rows, "m", numbers, "n", "null"), "p", texts, "t", "null")
+    assert {(r.n, r.t) for r in decoded.collect()} == {("zero", None), ("seven", "A"), (None, None), (None, "B")}
+    plan = decoded._jdf.queryExecution().executedPlan().toString()
+    sent = [line for line in plan.splitlines() if "BroadcastExchange" in line]
+    assert sent and all("HashedRelationBroadcastMode(List(xxhash64(" in line for line in sent)
+
+
 def test_decode_codes_by_value_and_unknown_fails(spark):
     codes = spark.createDataFrame([(1, "Air"), (2, "Sea")], "code int, label string")
     df = spark.createDataFrame([(1.0,), (2.0,)], "m double")
