@@ -76,7 +76,7 @@ class DailyRuns:
         They are gathered rather than joined with a list of their first rows,
         which Spark would fetch to the driver anew for every day of a backlog.
         """
-        return cleaning.clean_arrivals_by_month(self.delivery(day).withColumnRenamed("row_id", "_c0"), self.codes)
+        return cleaning.clean_small_delivery(self.delivery(day).withColumnRenamed("row_id", "_c0"), self.codes)
 
     def _clean(self, day: dt.date) -> None:
         self.cleaned.add(day, lambda: self.clean_delivery(day))

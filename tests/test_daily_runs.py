@@ -104,6 +104,11 @@ def test_cleaning_a_delivery_sends_no_list_of_its_records(spark, delivery, feed)
     assert "LeftSemi" not in plan
 
 
+def test_cleaning_a_delivery_sends_no_code_list_twice(spark, delivery, feed):
+    plan = _runs(spark, delivery, feed).clean_delivery(DAYS[1])._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate(keys=[_code" not in plan
+
+
 def test_withdrawals_equal_a_backfill_without_those_deliveries(spark, delivery, feed):
     runs = _runs(spark, delivery, feed)
     runs.catch_up()
