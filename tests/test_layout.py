@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from portstar.operators import quality
 from portstar.operators.cleaning import gather_first_by_unique_order
-from portstar.operators.tables import create_tables, layout_bucket, load_replace, read_table, spec
+from portstar.operators.tables import create_tables, layout_bucket, load_replace, read_laid_out, read_table, spec
 from portstar.plans import cleaning, jobs, refresh, star
 from portstar.plans.context import Delivery
 from portstar.session import scratch_path
@@ -123,3 +124,15 @@ def test_details_match_each_key_alone(spark, odd):
             get(tourist.get(r.Tourist_id), "airline"), get(day, "month"), get(day, "weekday"), get(place, "State"),
             get(place, "ForeignBorn"), get(port, "name"), get(port, "ElevationFt"),
         )
+
+
+def test_keys_are_checked_where_the_rows_lie(spark):
+    wh = Warehouse(spark, scratch_path(spark, "test-checks"))
+    load_replace(wh, spark.createDataFrame([(1, 7.0), (1, 7.0), (2, None), (2, None), (3, 8.0), (4, 9.0)], "arrive_id long, Tourist_id double"), spec("fact_arrival"))
+    load_replace(wh, spark.createDataFrame([(7.0,), (7.0,), (9.0,), (None,)], "Tourist_id double"), spec("dim_tourist"))
+    fact, travellers = [read_laid_out(wh, spec(n)) for n in ("fact_arrival", "dim_tourist")]
+    repeated = fact.groupBy().agg(quality.duplicate_keys(fact, ["arrive_id", "Tourist_id"]).alias("n"))
+    orphans = quality.orphan_count(fact, "Tourist_id", travellers, "Tourist_id")
+    assert (repeated.first().n, orphans.first().orphans) == (2, 1)
+    for checked in (repeated, orphans):
+        assert "hashpartitioning" not in checked._jdf.queryExecution().executedPlan().toString()
