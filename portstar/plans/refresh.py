@@ -19,11 +19,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality
-from ..operators.tables import STAGING_TABLES, STAR_TABLES, add_rows, create_tables, layout_bucket, load_append, load_replace, read_table, spec
+from ..operators.tables import LAYOUT_KEY, STAGING_TABLES, STAR_TABLES, add_rows, create_tables, layout_bucket, load_append, load_replace, read_table, spec
 from ..sources import schemas
 from ..sources.staging import stage
 from ..storage import Warehouse, path_exists, touch
@@ -177,13 +177,27 @@ def upsert_fact(fact: DataFrame, later_clean: DataFrame) -> DataFrame:
     on = updates["Tourist_id"].eqNullSafe(F.col("_t")) & updates["arrivedate_id"].eqNullSafe(F.col("_d"))
     updated = updates.join(fact_keys, on, "inner").withColumn("arrive_id", F.col("_id"))
     update_keys = updates.select(F.col("Tourist_id").alias("_t"), F.col("arrivedate_id").alias("_d"))
-    keep = fact["Tourist_id"].eqNullSafe(F.col("_t")) & fact["arrivedate_id"].eqNullSafe(F.col("_d"))
+    if LAYOUT_KEY in fact.columns:
+        # Whole fact rows stay where they lie; only the keys of the delivery move.
+        update_keys = update_keys.withColumn("_there", F.xxhash64("_t")).hint("merge")
+        keep = (
+            (fact[LAYOUT_KEY] == F.col("_there"))
+            & _equal_values(fact["Tourist_id"], F.col("_t"))
+            & _equal_values(fact["arrivedate_id"], F.col("_d"))
+        )
+    else:
+        keep = fact["Tourist_id"].eqNullSafe(F.col("_t")) & fact["arrivedate_id"].eqNullSafe(F.col("_d"))
     untouched = fact.join(update_keys, keep, "left_anti")
     inserted = star.new_fact_rows(updates, fact)
     cols = star.FACT_COLUMNS
     return untouched.select(*cols).unionByName(updated.select(*cols)).unionByName(inserted.select(*cols))
 
 
+def _equal_values(a: Column, b: Column) -> Column:
+    """NULL-safe equality in a form that Spark does not add to the keys of a join."""
+    return F.coalesce(~(a < b) & ~(a > b), a.isNull() & b.isNull())
+
+
 def append_new_members(warehouse: Warehouse, name: str, members: DataFrame, key: list[str]) -> tuple[int, int, int]:
     """Append members whose key the dimension lacks; never change existing rows.
 

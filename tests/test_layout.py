@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from portstar.operators.tables import create_tables, layout_bucket, load_replace
 from portstar.plans import cleaning, jobs, refresh, star
 from portstar.plans.context import Delivery
 from portstar.session import scratch_path
+from portstar.sources import schemas
 from portstar.storage import Warehouse
 
 
@@ -136,3 +139,21 @@ def test_keys_are_checked_where_the_rows_lie(spark):
     assert (repeated.first().n, orphans.first().orphans) == (2, 1)
     for checked in (repeated, orphans):
         assert "hashpartitioning" not in checked._jdf.queryExecution().executedPlan().toString()
+
+
+def test_an_upsert_leaves_whole_fact_rows_where_they_lie(spark):
+    def arrivals(*rows):
+        names = schemas.CLEAN_ARRIVALS.fieldNames()
+        filled = [dict(zip(("cicid", "arrivedate", "entdepa"), row)) for row in rows]
+        return spark.createDataFrame([tuple(row.get(n) for n in names) for row in filled], schemas.CLEAN_ARRIVALS)
+
+    day, next_day = dt.date(2016, 4, 1), dt.date(2016, 4, 2)
+    wh = Warehouse(spark, scratch_path(spark, "test-upsert"))
+    refresh.load_fact(wh, arrivals((1.0, day, "a"), (2.0, None, "a"), (None, day, "a"), (3.0, day, "a")))
+    later = arrivals((1.0, next_day, "b"), (2.0, None, "b"), (None, day, "b"))
+    merged = refresh.upsert_fact(read_laid_out(wh, spec("fact_arrival")), later)
+    assert {(r.Tourist_id, r.arrivedate_id is None, r.arrivalFlag) for r in merged.collect()} == {
+        (1.0, False, "a"), (1.0, False, "b"), (2.0, True, "b"), (None, False, "b"), (3.0, False, "a"),
+    }
+    assert merged.count() == 5
+    assert "SortMergeJoin [_layout_key" in merged._jdf.queryExecution().executedPlan().toString()
